@@ -43,8 +43,10 @@ def max_id(table: DataFrame, column: str = "id") -> int:
     return int(value) if value is not None else 0
 
 
-def assign_serial_ids(rows: DataFrame, order_by: str, start_after: int, id_column: str = "id") -> DataFrame:
-    """Number rows densely ``start_after + 1, + 2, ...`` in ascending ``order_by`` (a unique column).
+def assign_serial_ids(
+    rows: DataFrame, order_by: str | list[str], start_after: int, id_column: str = "id"
+) -> DataFrame:
+    """Number rows densely ``start_after + 1, + 2, ...`` in ascending ``order_by`` (unique, NULL first).
 
     Runs without a single-partition window: the rows are range-partitioned on
     ``order_by`` and checkpointed so the layout is fixed, each partition is
@@ -54,7 +56,8 @@ def assign_serial_ids(rows: DataFrame, order_by: str, start_after: int, id_colum
     """
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
-    ordered = rows.repartitionByRange(F.col(order_by)).sortWithinPartitions(order_by).checkpoint(eager=True)
+    keys = [order_by] if isinstance(order_by, str) else list(order_by)
+    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).checkpoint(eager=True)
     positioned = ordered.withColumn("__pos", F.monotonically_increasing_id()).withColumns(
         {
             "__part": F.shiftright(F.col("__pos"), _ROW_BITS),

@@ -11,10 +11,18 @@ and return the stored table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowmart.operators.cleaning import clean_flows, duplicate_audit, flow_quality_audit
+from flowmart.operators.sketches import approx_distinct_per_group, approx_quantiles_per_group, heavy_hitters
 from flowmart.plans import flow_reports as reports
-from flowmart.sources.flows import infer_column_types, read_raw_flows
+from flowmart.sources.flows import (
+    FLOW_COLUMNS,
+    RAW_FLOW_SCHEMA,
+    infer_column_types,
+    null_missing_tokens,
+    read_raw_flows,
+)
 from flowmart.sources.store import new_run_dir, table_path, write_table
 
 FLOW_NAMESPACE = "network_ids"
@@ -143,3 +151,49 @@ def attack_category_by_hour_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def flow_daily_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.flow_daily_summary(cleaned_flows(spark, tables_dir))
+
+
+def heavy_hitter_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About the twenty busiest source addresses, with estimated flow counts, in bounded memory."""
+    return heavy_hitters(cleaned_flows(spark, tables_dir), "srcip", k=20)
+
+
+def unique_sources_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per destination: exact flows and an estimate of its distinct sources."""
+    return approx_distinct_per_group(cleaned_flows(spark, tables_dir), "dstip", "srcip")
+
+
+def duration_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per protocol: exact flows and approximate median and 95th percentile of duration."""
+    return approx_quantiles_per_group(cleaned_flows(spark, tables_dir), "proto", "dur")
+
+
+def first_rows(spark: SparkSession, path: str, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of a stored flow export in stored order (file name, then row position).
+
+    Files are visited in name order and only as many as needed are read; the
+    row position comes from the Parquet reader's ``_metadata.row_index``.
+    """
+    files = sorted(spark.read.schema(RAW_FLOW_SCHEMA).parquet(path).inputFiles())
+    picked = None
+    remaining = n
+    for file in files:
+        if remaining <= 0:
+            break
+        rows = (
+            spark.read.schema(RAW_FLOW_SCHEMA)
+            .parquet(file)
+            .select(*FLOW_COLUMNS, F.col("_metadata.row_index").alias("__row"), F.lit(file).alias("__file"))
+            .where(F.col("__row") < remaining)
+        )
+        found = rows.count()
+        picked = rows if picked is None else picked.unionByName(rows)
+        remaining -= found
+    if picked is None:
+        return null_missing_tokens(spark.createDataFrame([], RAW_FLOW_SCHEMA))
+    return null_missing_tokens(picked.orderBy("__file", "__row").select(*FLOW_COLUMNS))
+
+
+def flow_notebook_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first five records of the raw export, with missing-value tokens as NULL."""
+    return first_rows(spark, flows_path(tables_dir), 5)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmart.operators import changes, quality
+from flowmart.operators import orders as orders_ops
 from flowmart.operators.ledger import stock_ledger
 from flowmart.plans import shop_reports as reports
 from flowmart.sources.shop import SHOP_SPECS, STORED_NAMES, read_shop_tables
@@ -251,3 +252,119 @@ def setup_shop_tables(tables: dict[str, DataFrame], root: str) -> DataFrame:
 def shop_table_setup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_dir(spark, "shop-setup")
     return setup_shop_tables(_all_shop(spark, tables_dir), root)
+
+
+# Placing orders -------------------------------------------------------------
+
+
+def _now_aware() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc)
+
+
+def insert_returning_orders_job(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """Insert the batch orders that arrive without an id and return their stored generated ids."""
+    t = _tables(spark, tables_dir, "shop_orders", "accounts")
+    batch = read_input(spark, tables_dir, "order_batch")
+    root = new_run_dir(spark, "insert-orders")
+    inserted = write_table(
+        orders_ops.new_orders_without_ids(t["shop_orders"], t["accounts"], batch, now or _now_aware()),
+        table_path(root, "sales", "inserted_orders"),
+    )
+    quality.enforce(orders_ops.id_clashes(inserted, t["shop_orders"]), "generated id clashes")
+    appended = t["shop_orders"].unionByName(
+        inserted.select(F.col("order_id").alias("id"), "customer_id", "order_date", "total_amount")
+    )
+    write_table(appended, table_path(root, "sales", "orders"))
+    return inserted
+
+
+def insert_items_if_absent_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines plus the new batch lines whose (order, product) pair is not stored yet."""
+    t = _tables(spark, tables_dir, "order_items", "shop_orders", "catalog")
+    kept = orders_ops.items_to_insert(
+        t["order_items"],
+        read_input(spark, tables_dir, "order_batch_items"),
+        t["shop_orders"],
+        read_input(spark, tables_dir, "order_batch"),
+        t["catalog"],
+    )
+    root = new_run_dir(spark, "insert-items")
+    return write_table(t["order_items"].unionByName(kept), table_path(root, "sales", "order_items"))
+
+
+def place_order_batch(
+    tables: dict[str, DataFrame], batch: DataFrame, batch_items: DataFrame, now: dt.datetime, root: str
+) -> DataFrame:
+    """Place a whole batch of orders or none: check every rule, then write orders, lines and stock.
+
+    Returns the stored new orders (``order_id``, ``customer_id``, ``order_date``, ``total_amount``).
+    """
+    orders, items, catalog = tables["shop_orders"], tables["order_items"], tables["catalog"]
+    quality.enforce(
+        orders_ops.batch_violations(orders, items, catalog, tables["accounts"], batch, batch_items),
+        "order batch breaks a rule",
+    )
+    inserted = write_table(
+        orders_ops.with_generated_ids(batch).select(
+            F.col("id").alias("order_id"), "customer_id", F.lit(now).cast("timestamp").alias("order_date"), "total_amount"
+        ),
+        table_path(root, "sales", "inserted_orders"),
+    )
+    quality.enforce(orders_ops.id_clashes(inserted, orders), "generated id clashes")
+    write_table(
+        orders.unionByName(inserted.select(F.col("order_id").alias("id"), "customer_id", "order_date", "total_amount")),
+        table_path(root, "sales", "orders"),
+    )
+    write_table(items.unionByName(batch_items.select(*orders_ops.ITEM_COLUMNS)), table_path(root, "sales", "order_items"))
+    write_table(orders_ops.take_stock(catalog, batch_items), table_path(root, "products", "catalog"))
+    return inserted
+
+
+def place_order_batch_job(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    return place_order_batch(
+        _tables(spark, tables_dir, "shop_orders", "order_items", "catalog", "accounts"),
+        read_input(spark, tables_dir, "order_batch"),
+        read_input(spark, tables_dir, "order_batch_items"),
+        now or _now_aware(),
+        new_run_dir(spark, "place-batch"),
+    )
+
+
+def place_orders_each(
+    tables: dict[str, DataFrame], batch: DataFrame, batch_items: DataFrame, now: dt.datetime, root: str
+) -> DataFrame:
+    """Place each batch order as its own step; write accepted orders, their lines and reduced stock.
+
+    Returns one row per batch order row: ``order_id``, ``accepted``, ``reason``.
+    """
+    orders, items, catalog = tables["shop_orders"], tables["order_items"], tables["catalog"]
+    decisions, steps = orders_ops.place_each(orders, catalog, tables["accounts"], batch, batch_items)
+    outcome = write_table(
+        steps.join(decisions, "step").select("step", F.col("id").alias("order_id"), "id_key", "customer_id",
+                                             "total_amount", "accepted", "reason"),
+        table_path(root, "sales", "placement_outcome"),
+    )
+    placed = outcome.where(F.col("accepted"))
+    new_lines = batch_items.join(
+        placed.select(F.col("id_key").alias("__k")), F.lower(F.col("order_id")) == F.col("__k"), "left_semi"
+    ).select(*orders_ops.ITEM_COLUMNS)
+    write_table(
+        orders.unionByName(
+            placed.select(F.col("order_id").alias("id"), "customer_id",
+                          F.lit(now).cast("timestamp").alias("order_date"), "total_amount")
+        ),
+        table_path(root, "sales", "orders"),
+    )
+    write_table(items.unionByName(new_lines), table_path(root, "sales", "order_items"))
+    write_table(orders_ops.take_stock(catalog, new_lines), table_path(root, "products", "catalog"))
+    return outcome.select("order_id", "accepted", "reason")
+
+
+def place_orders_each_job(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    return place_orders_each(
+        _tables(spark, tables_dir, "shop_orders", "order_items", "catalog", "accounts"),
+        read_input(spark, tables_dir, "order_batch"),
+        read_input(spark, tables_dir, "order_batch_items"),
+        now or _now_aware(),
+        new_run_dir(spark, "place-each"),
+    )
