@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from flowmart.operators.cleaning import clean_flows, duplicate_audit, flow_quality_audit
 from flowmart.operators.sketches import approx_distinct_per_group, approx_quantiles_per_group, heavy_hitters
 from flowmart.plans import flow_reports as reports
+from flowmart.plans.classifier import train_and_score
 from flowmart.sources.flows import (
     FLOW_COLUMNS,
     RAW_FLOW_SCHEMA,
@@ -197,3 +198,13 @@ def first_rows(spark: SparkSession, path: str, n: int = 5) -> DataFrame:
 def flow_notebook_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first five records of the raw export, with missing-value tokens as NULL."""
     return first_rows(spark, flows_path(tables_dir), 5)
+
+
+def attack_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train an attack classifier on all days but the last, score the last day and report its quality."""
+    root = new_run_dir(spark, "attack-classifier")
+    return train_and_score(
+        cleaned_flows(spark, tables_dir),
+        table_path(root, "models", "attack_classifier"),
+        table_path(root, FLOW_NAMESPACE, "attack_predictions"),
+    )
