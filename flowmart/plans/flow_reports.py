@@ -31,12 +31,13 @@ from flowmart.functions import (
     utc_hour_of_day,
 )
 
-ATTACK = F.col("label") == 1
+def is_attack():
+    """An attack flow has label 1; a NULL label is not an attack."""
+    return F.col("label") == 1
 
 
 def _attacks(alias: str):
-    # A NULL label is not an attack.
-    return F.count_if(ATTACK).alias(alias)
+    return F.count_if(is_attack()).alias(alias)
 
 
 def flow_preview(flows: DataFrame, n: int = 10) -> DataFrame:
@@ -154,7 +155,7 @@ def top_senders(flows: DataFrame, k: int = 20) -> DataFrame:
 def small_payload_attackers(flows: DataFrame, bytes_below: int = 100) -> DataFrame:
     """Per source, the attack flows that sent fewer than ``bytes_below`` bytes."""
     return (
-        flows.where(ATTACK & (F.col("sbytes") < bytes_below))
+        flows.where(is_attack() & (F.col("sbytes") < bytes_below))
         .groupBy("srcip")
         .agg(F.count(F.lit(1)).alias("total_connections"))
     )
