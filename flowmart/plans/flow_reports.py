@@ -31,6 +31,7 @@ from flowmart.functions import (
     utc_hour_of_day,
 )
 
+
 def is_attack():
     """An attack flow has label 1; a NULL label is not an attack."""
     return F.col("label") == 1
