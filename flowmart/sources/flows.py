@@ -78,36 +78,45 @@ def read_raw_flows(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     return null_missing_tokens(raw.select(*FLOW_COLUMNS))
 
 
+# Types a text column can be inferred to, narrowest first; the last keeps the text.
+INFERRED_TYPES: tuple[str, ...] = ("int", "bigint", "double", "string")
+
+_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _type_rank(name: str):
+    """0-3: the narrowest of INFERRED_TYPES that holds this value (NULL for a NULL value).
+
+    Only text that looks like an integer is ever cast, so non-numeric text
+    costs one pattern match and no failed cast.
+    """
+    trimmed = F.trim(F.col(name))
+    as_int = F.expr(f"try_cast(trim(`{name}`) AS INT)")
+    as_long = F.expr(f"try_cast(trim(`{name}`) AS BIGINT)")
+    return (
+        F.when(F.col(name).isNull(), F.lit(None))
+        .when(
+            trimmed.rlike(_INTEGER_TEXT),
+            F.when(as_int.isNotNull(), F.lit(0)).when(as_long.isNotNull(), F.lit(1)).otherwise(F.lit(2)),
+        )
+        .when(trimmed.rlike(_DECIMAL_TEXT), F.lit(2))
+        .otherwise(F.lit(3))
+    )
+
+
 def infer_column_types(df: DataFrame) -> DataFrame:
     """Give each text column the narrowest of int, bigint or double that holds all its values.
 
-    A column keeps ``string`` if some non-NULL value is not a number. One
-    aggregation pass decides the types (partial aggregates per partition, so
-    it scales with the data), then one projection casts.
+    A column keeps ``string`` if some non-NULL value is not a number (or if it
+    has no value at all). One aggregation pass over all rows decides the
+    types: per column, the widest type any value needs (a ``max`` with partial
+    aggregates per partition). One projection then casts.
     """
-    checks = []
-    for name in df.columns:
-        trimmed = F.trim(F.col(name))
-        present = F.col(name).isNotNull()
-        checks += [
-            F.count_if(present & F.expr(f"try_cast(trim(`{name}`) AS INT)").isNull()).alias(f"{name}__int"),
-            F.count_if(present & F.expr(f"try_cast(trim(`{name}`) AS BIGINT)").isNull()).alias(f"{name}__long"),
-            F.count_if(
-                present
-                & (~trimmed.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"))
-            ).alias(f"{name}__double"),
-        ]
-    misses = df.agg(*checks).first().asDict()
+    ranks = df.agg(*[F.max(_type_rank(name)).alias(name) for name in df.columns]).first().asDict()
     projected = []
     for name in df.columns:
-        if misses[f"{name}__int"] == 0:
-            target = "int"
-        elif misses[f"{name}__long"] == 0:
-            target = "bigint"
-        elif misses[f"{name}__double"] == 0:
-            target = "double"
-        else:
-            projected.append(F.col(name))
-            continue
-        projected.append(F.trim(F.col(name)).cast(target).alias(name))
+        rank = ranks[name]
+        target = INFERRED_TYPES[rank] if rank is not None else "string"
+        projected.append(F.col(name) if target == "string" else F.trim(F.col(name)).cast(target).alias(name))
     return df.select(*projected)
