@@ -8,7 +8,7 @@ DuckDB's integer division.
 
 from __future__ import annotations
 
-from flowmart.sources.flows import MISSING_TOKENS
+from flowmart.sources.flows import FLOW_COLUMNS, MISSING_TOKENS
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
 
@@ -224,3 +224,58 @@ GROUP BY 1
 ORDER BY day
 """
 
+
+
+_ALL_NULLED = ",\n    ".join(f"{_nulled(c)} AS {c}" for c in FLOW_COLUMNS)
+
+FLOW_INGEST_SQL = f"""
+SELECT
+    {_ALL_NULLED}
+FROM flows
+"""
+
+FLOW_NOTEBOOK_PREVIEW_SQL = FLOW_INGEST_SQL + "LIMIT 5\n"
+
+_TYPES = {"dur": "FLOAT", "sbytes": "INTEGER", "dbytes": "INTEGER", "label": "INTEGER", "stime": "DOUBLE", "ltime": "DOUBLE"}
+_CLEANED_COLUMNS = ",\n    ".join(
+    f"CAST(trim({c}) AS {_TYPES[c]}) AS {c}" if c in _TYPES
+    else ("coalesce(attack_cat, 'Normal') AS attack_cat" if c == "attack_cat" else c)
+    for c in FLOW_COLUMNS
+)
+
+FLOW_CLEAN_SQL = f"""
+SELECT
+    {_CLEANED_COLUMNS}
+FROM ({FLOW_INGEST_SQL}) m
+"""
+
+_INT_TEXT = "'^ *[+-]?[0-9]+ *$'"
+_DEC_TEXT = "'^ *[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)? *$'"
+
+
+def _invalid(c: str) -> str:
+    if _TYPES[c] == "INTEGER":
+        return f"{c} IS NOT NULL AND (NOT regexp_full_match({c}, {_INT_TEXT}) OR TRY_CAST(trim({c}) AS INTEGER) IS NULL)"
+    return (
+        f"{c} IS NOT NULL AND (NOT regexp_full_match({c}, {_DEC_TEXT}) "
+        f"OR NOT isfinite(TRY_CAST(trim({c}) AS {_TYPES[c]})))"
+    )
+
+
+FLOW_QUALITY_AUDIT_SQL = "\nUNION ALL\n".join(
+    [
+        f"SELECT '{c}' AS column_name, count(*) AS total_rows, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+        f"count(*) FILTER (WHERE {_invalid(c)}) AS invalid_count FROM ({FLOW_INGEST_SQL}) m"
+        for c in _TYPES
+    ]
+    + [
+        "SELECT 'attack_cat', count(*), count(*) FILTER (WHERE attack_cat IS NULL), CAST(0 AS BIGINT) "
+        f"FROM ({FLOW_INGEST_SQL}) m"
+    ]
+)
+
+FLOW_DUPLICATE_AUDIT_SQL = f"""
+SELECT CAST(sum(copies) AS BIGINT) AS total_rows, count(*) AS distinct_rows,
+       CAST(sum(copies) - count(*) AS BIGINT) AS repeated_rows, count(*) FILTER (WHERE copies > 1) AS rows_with_copies
+FROM (SELECT *, count(*) AS copies FROM ({FLOW_INGEST_SQL}) m GROUP BY ALL) g
+"""

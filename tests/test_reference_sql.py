@@ -10,7 +10,15 @@ import pytest
 
 from conftest import duck, same_rows, tables_dir
 from flowmart.operators import quality_sql
-from flowmart.plans import flow_jobs, flow_reports_sql, shop_jobs, shop_reports_sql
+from flowmart.plans import (
+    flow_jobs,
+    flow_reports_sql,
+    shop_changes_sql,
+    shop_jobs,
+    shop_reports_sql,
+    stream_jobs,
+    stream_jobs_sql,
+)
 
 ORDERED = {
     "attack_distribution", "top_attack_types", "attacks_by_hour", "attacks_by_hour_exact",
@@ -34,8 +42,18 @@ SHOP = [
 QUALITY = ["check_not_null", "check_predicate", "check_unique", "check_foreign_key", "check_type_bounds",
            "shop_quality_audit"]
 
+FLOW_TABLES = ["flow_ingest", "flow_notebook_preview", "flow_clean", "flow_quality_audit", "flow_duplicate_audit"]
+SHOP_CHANGES = [
+    "shop_table_setup", "assign_serial_ids", "soft_delete_accounts", "update_stock_where", "adjust_stock",
+    "purge_deleted_accounts", "delete_products_cascade", "product_lookup_by_name",
+]
+STREAMS = ["flow_stream_ingest", "hourly_attack_windows_stream", "stock_stream_apply"]
+ORDERED.add("flow_notebook_preview")
+
 CASES = (
-    [(n, flow_jobs, flow_reports_sql) for n in FLOW]
+    [(n, flow_jobs, flow_reports_sql) for n in FLOW + FLOW_TABLES]
+    + [(n, shop_jobs, shop_changes_sql) for n in SHOP_CHANGES]
+    + [(n, stream_jobs, stream_jobs_sql) for n in STREAMS]
     + [(n, shop_jobs, shop_reports_sql) for n in SHOP]
     + [(n, shop_jobs, quality_sql) for n in QUALITY]
 )
