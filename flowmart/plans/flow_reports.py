@@ -9,13 +9,15 @@ per-partition heap. Thresholds are strict, ties are broken by the group keys
 (ascending, NULL last), and rates use exact integer arithmetic
 (:mod:`flowmart.functions.rates`).
 
-Share-of-total columns divide by a window sum over the *aggregated* rows; the
-window sees one row per group of a small domain (categories), never raw rows.
+Share-of-total columns divide by a scalar subquery that sums the aggregated
+group counts. Spark reuses the aggregation's shuffle for it, so the flows are
+read once, and only one partial sum per partition meets in a single task; no
+window ever gathers rows into one partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowmart.functions import (
@@ -41,6 +43,11 @@ def _attacks(alias: str):
     return F.count_if(is_attack()).alias(alias)
 
 
+def _total(groups: DataFrame, column: str):
+    """Sum of ``column`` over all aggregated groups, as a scalar subquery."""
+    return groups.select(F.sum(column)).scalar()
+
+
 def flow_preview(flows: DataFrame, n: int = 10) -> DataFrame:
     """Any ``n`` cleaned records: category, label, addresses, protocol, duration, bytes."""
     return flows.select("attack_cat", "label", "srcip", "dstip", "proto", "dur", "sbytes", "dbytes").limit(n)
@@ -57,7 +64,7 @@ def attack_distribution(flows: DataFrame) -> DataFrame:
         F.count("dbytes").alias("dbytes_n"),
     )
     return (
-        groups.withColumn("all_rows", F.sum("frequency").over(Window.partitionBy()))
+        groups.withColumn("all_rows", _total(groups, "frequency"))
         .select(
             "attack_cat",
             "frequency",
@@ -78,7 +85,7 @@ def top_attack_types(flows: DataFrame, k: int = 10, exclude: str = "Normal") ->
         .agg(F.count(F.lit(1)).alias("frequency"))
     )
     return (
-        groups.withColumn("kept_rows", F.sum("frequency").over(Window.partitionBy()))
+        groups.withColumn("kept_rows", _total(groups, "frequency"))
         .select("attack_cat", "frequency", exact_percent("frequency", "kept_rows").alias("percentage"))
         .orderBy(F.desc("frequency"), F.asc_nulls_last("attack_cat"))
         .limit(k)
