@@ -208,3 +208,11 @@ def attack_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         table_path(root, "models", "attack_classifier"),
         table_path(root, FLOW_NAMESPACE, "attack_predictions"),
     )
+
+
+def attack_category_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.attack_category_variants(cleaned_flows(spark, tables_dir))
+
+
+def port_scan_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.port_scan_sources(cleaned_flows(spark, tables_dir))

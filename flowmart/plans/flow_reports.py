@@ -338,3 +338,43 @@ def flow_daily_summary(flows: DataFrame) -> DataFrame:
         )
         .orderBy("day")
     )
+
+
+def attack_category_variants(flows: DataFrame) -> DataFrame:
+    """Each category text as stored, with its trimmed lower-case form, flows and attacks.
+
+    Categories that differ only in case or edge spaces (' Fuzzers', 'fuzzers')
+    share a normalized form; the reports keep them apart, this shows how.
+    """
+    return (
+        flows.groupBy("attack_cat")
+        .agg(F.count(F.lit(1)).alias("flows"), _attacks("attacks"))
+        .select(
+            "attack_cat",
+            F.lower(F.trim(F.col("attack_cat"))).alias("normalized_category"),
+            "flows",
+            "attacks",
+        )
+        .orderBy(F.asc_nulls_last("normalized_category"), F.asc_nulls_last("attack_cat"))
+    )
+
+
+def port_scan_sources(flows: DataFrame, k: int = 20) -> DataFrame:
+    """Top ``k`` sources by distinct destination ports, with distinct destinations, flows and attacks.
+
+    A source that touches many ports across hosts is the classic scanning
+    pattern. Distinct counts are exact (two-level aggregation with map-side
+    partial aggregates, so a source holding a third of the rows is combined
+    before the shuffle).
+    """
+    return (
+        flows.groupBy("srcip")
+        .agg(
+            F.count_distinct("dsport").alias("distinct_ports"),
+            F.count_distinct("dstip").alias("distinct_destinations"),
+            F.count(F.lit(1)).alias("flows"),
+            _attacks("attacks"),
+        )
+        .orderBy(F.desc("distinct_ports"), F.asc_nulls_last("srcip"))
+        .limit(k)
+    )

@@ -279,3 +279,17 @@ SELECT CAST(sum(copies) AS BIGINT) AS total_rows, count(*) AS distinct_rows,
        CAST(sum(copies) - count(*) AS BIGINT) AS repeated_rows, count(*) FILTER (WHERE copies > 1) AS rows_with_copies
 FROM (SELECT *, count(*) AS copies FROM ({FLOW_INGEST_SQL}) m GROUP BY ALL) g
 """
+
+ATTACK_CATEGORY_VARIANTS_SQL = CLEANED_FLOWS_CTE + f"""
+SELECT attack_cat, lower(trim(attack_cat)) AS normalized_category, count(*) AS flows, {_ATTACKS} AS attacks
+FROM c GROUP BY attack_cat
+ORDER BY normalized_category ASC NULLS LAST, attack_cat ASC NULLS LAST
+"""
+
+PORT_SCAN_SOURCES_SQL = CLEANED_FLOWS_CTE + f"""
+SELECT srcip, count(DISTINCT dsport) AS distinct_ports, count(DISTINCT dstip) AS distinct_destinations,
+       count(*) AS flows, {_ATTACKS} AS attacks
+FROM c GROUP BY srcip
+ORDER BY distinct_ports DESC, srcip ASC NULLS LAST
+LIMIT 20
+"""

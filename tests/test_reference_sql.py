@@ -25,7 +25,7 @@ ORDERED = {
     "suspicious_sources", "suspicious_sources_exact", "top_senders", "targeted_destinations",
     "targeted_ports", "targeted_ports_exact", "exploited_protocols", "exploited_protocols_true_rate",
     "high_risk_services", "high_risk_services_exact", "protocol_durations", "attack_category_by_hour",
-    "flow_daily_summary", "top_customers", "sales_by_category", "customer_summary", "product_popularity",
+    "flow_daily_summary", "attack_category_variants", "port_scan_sources", "top_customers", "sales_by_category", "customer_summary", "product_popularity",
 }
 
 FLOW = [
@@ -33,7 +33,8 @@ FLOW = [
     "suspicious_sources", "suspicious_sources_exact", "top_senders", "small_payload_attackers",
     "targeted_destinations", "targeted_ports", "targeted_ports_exact", "exploited_protocols",
     "exploited_protocols_true_rate", "high_risk_services", "high_risk_services_exact",
-    "protocol_durations", "attack_category_by_hour", "flow_daily_summary",
+    "protocol_durations", "attack_category_by_hour", "flow_daily_summary", "attack_category_variants",
+    "port_scan_sources",
 ]
 SHOP = [
     "top_customers", "order_details", "sales_by_category", "customer_summary", "customers_without_orders",
