@@ -32,7 +32,8 @@ def with_defaults(rows: DataFrame, defaults: dict[str, Column]) -> DataFrame:
 def account_defaults(now: dt.datetime) -> dict[str, Column]:
     """Defaults of a new account: creation time ``now`` (one value per batch) and not deleted."""
     return {
-        "created_at": F.lit(now).cast("timestamp_ntz"),
+        # From the wall-clock text, so no time zone (Python's or the session's) shifts it.
+        "created_at": F.to_timestamp_ntz(F.lit(now.replace(tzinfo=None).isoformat(sep=" "))),
         "deleted": F.lit(False),
     }
 

@@ -84,3 +84,20 @@ def test_stock_stream_applies_each_move_once(spark, scratch):
     expected = catalog.join(net, catalog.id == net.product_id, "left").select(
         "id", (F.col("stock_quantity") + F.coalesce("net", F.lit(0))).cast("int"))
     same_rows(spark.read.parquet(target).collect(), expected.collect())
+
+
+def test_flow_ingest_stream_reads_latin1_csv_files(spark, scratch):
+    inbox = os.path.join(scratch, "csv")
+    os.makedirs(inbox)
+    # Made-up flow lines for the test.
+    fields = ["10.0.0.1", "80", "10.0.0.2", "53", "udp", "CON", "0.25", "120", "NA", "1"] + ["0"] * 18 + [
+        "1700002799", "1700002800"] + ["0"] * 17 + ["Caf\xe9", "1"]
+    line = ",".join(fields) + "\n"
+    with open(os.path.join(inbox, "part-1.csv"), "wb") as handle:
+        handle.write((line * 3).encode("latin-1"))
+    target, ckpt = os.path.join(scratch, "cleaned"), os.path.join(scratch, "ckpt")
+    ingest_flow_stream(spark, inbox, target, ckpt, fmt="csv")
+    rows = spark.read.parquet(target).collect()
+    assert len(rows) == 3
+    assert rows[0].sbytes == 120 and rows[0].dbytes is None and rows[0].attack_cat == "Caf\xe9"
+    assert rows[0].stime == 1700002799.0 and rows[0].dur == 0.25
