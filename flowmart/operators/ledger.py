@@ -1,14 +1,26 @@
 """Stock ledger: replay signed stock moves one at a time, rejecting any that would go below zero.
 
 Whether a move is accepted depends on every earlier accepted move of the same
-product, so each product's moves are replayed in time order. Spark does the
-heavy lifting: it keeps only moves of known products (a join with the catalog,
-which also brings the starting stock), range-partitions by product and sorts
-each partition by (product, time, move id). A small Python helper then walks
-each partition's Arrow batches in order, carrying one integer of state per
-product, so memory stays bounded by the batch size however many moves a
-product has. Replayed copies of a move sit next to each other after the sort
-and are applied once.
+product. The job decides most moves in parallel and replays only what stays
+open:
+
+1. Replayed copies are dropped (one row per ``move_id``), moves of unknown
+   products are left out, and the rest are range-partitioned on (product,
+   time, move id) and checkpointed, so a product with very many moves is
+   spread over several partitions in time order.
+2. Moves that add stock, and moves of a product with NULL stock, are
+   accepted at once. For each open (negative) move, two running sums give
+   bounds on the stock before it: a lower bound counting every open move as
+   applied, and an upper bound counting none. A move that fits under the
+   lower bound is accepted; one that does not fit under the upper bound is
+   rejected. Running sums are two-level (within each partition, then offsets
+   of earlier partitions of the same product), so no product is ever
+   gathered into one task. The first open move of a product always has equal
+   bounds, so every round settles at least one move per contested product.
+3. After a few rounds, any product that still has open moves is replayed in
+   order from its first open move (exact stock known there) by a small
+   Python helper over Arrow batches; in practice this is a short suffix of a
+   few contested products.
 """
 
 from __future__ import annotations
@@ -17,24 +29,26 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowmart.sources.store import ensure_checkpoint_dir
+
 LEDGER_SCHEMA = "move_id bigint, product_id bigint, delta int, accepted boolean, stock_after int"
 
+ORDER = ("moved_at", "move_id")
+
 
 def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Apply moves in order per product from ``start_stock`` (rows sorted by product, time, move id)."""
     product = None
     stock = None  # None means the product's stock is NULL
-    last_move = None
     for pdf in batches:
         products = pdf["product_id"].to_numpy()
-        moves = pdf["move_id"].to_numpy()
         deltas = pdf["delta"].to_numpy()
         starts = pdf["start_stock"]
         start_null = starts.isna().to_numpy()
         start_vals = starts.fillna(0).astype("int64").to_numpy()
-        keep = np.ones(len(pdf), dtype=bool)
         accepted = np.zeros(len(pdf), dtype=bool)
         after = np.zeros(len(pdf), dtype="int64")
         after_null = np.zeros(len(pdf), dtype=bool)
@@ -42,11 +56,6 @@ def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if products[i] != product:
                 product = products[i]
                 stock = None if start_null[i] else int(start_vals[i])
-                last_move = None
-            if moves[i] == last_move:
-                keep[i] = False
-                continue
-            last_move = moves[i]
             if stock is None:
                 accepted[i] = True
                 after_null[i] = True
@@ -58,18 +67,46 @@ def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             after[i] = stock
         out = pd.DataFrame(
             {
-                "move_id": moves,
+                "move_id": pdf["move_id"].to_numpy(),
                 "product_id": products,
                 "delta": deltas,
                 "accepted": accepted,
-                "stock_after": pd.array(np.where(after_null, 0, after), dtype="Int32"),
+                "stock_after": pd.array(after, dtype="Int32"),
             }
         )
         out.loc[after_null, "stock_after"] = pd.NA
-        yield out[keep]
+        yield out
+
+
+def running_sums(df: DataFrame, values: dict[str, Column], inclusive: bool = False) -> DataFrame:
+    """Per product, running sums of ``values`` in (time, move id) order, without gathering a product.
+
+    ``df`` must carry ``__part``, the index of a range partition on
+    (product_id, moved_at, move_id). Each partition sums its own rows, and
+    each (product, partition) adds the totals of the product's earlier
+    partitions. Sums are exclusive (rows strictly before) unless ``inclusive``.
+    """
+    frame_end = Window.currentRow if inclusive else -1
+    local = Window.partitionBy("__part", "product_id").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, frame_end)
+    with_values = df.withColumns(values)
+    summed = with_values.withColumns(
+        {f"{name}_local": F.coalesce(F.sum(name).over(local), F.lit(0)) for name in values}
+    )
+    totals = with_values.groupBy("product_id", "__part").agg(*[F.sum(name).alias(f"{name}_t") for name in values])
+    earlier = Window.partitionBy("product_id").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "product_id",
+        "__part",
+        *[F.coalesce(F.sum(f"{name}_t").over(earlier), F.lit(0)).alias(f"{name}_off") for name in values],
+    )
+    joined = summed.join(offsets, ["product_id", "__part"])
+    return joined.select(
+        *df.columns,
+        *[(F.col(f"{name}_off") + F.col(f"{name}_local")).alias(f"{name}_sum") for name in values],
+    )
 
 
-def stock_ledger(catalog: DataFrame, moves: DataFrame) -> DataFrame:
+def stock_ledger(catalog: DataFrame, moves: DataFrame, rounds: int = 2) -> DataFrame:
     """One row per distinct move of a known product: ``accepted`` and ``stock_after``.
 
     Moves apply per product in order of ``moved_at``, ties by ``move_id``,
@@ -77,7 +114,86 @@ def stock_ledger(catalog: DataFrame, moves: DataFrame) -> DataFrame:
     is rejected and the stock stays; with a NULL stock every move is accepted
     and the stock stays NULL.
     """
+    spark = moves.sparkSession
+    ensure_checkpoint_dir(spark)
     start = catalog.select(F.col("id").alias("product_id"), F.col("stock_quantity").alias("start_stock"))
-    known = moves.select("move_id", "product_id", "delta", "moved_at").join(start, "product_id")
-    ordered = known.repartitionByRange(F.col("product_id")).sortWithinPartitions("product_id", "moved_at", "move_id")
-    return ordered.select("move_id", "product_id", "delta", "start_stock").mapInPandas(_replay, LEDGER_SCHEMA)
+    known = (
+        moves.dropDuplicates(["move_id"])
+        .select("move_id", "product_id", "delta", "moved_at")
+        .join(start, "product_id")
+    )
+    state = (
+        known.repartitionByRange("product_id", *ORDER)
+        .withColumn("__part", F.spark_partition_id())
+        .withColumn(
+            "status",
+            F.when(F.col("start_stock").isNull() | (F.col("delta") >= 0), F.lit("accepted")).otherwise(F.lit("open")),
+        )
+        .checkpoint(eager=True)
+    )
+
+    for _ in range(rounds):
+        if state.where(F.col("status") == "open").limit(1).count() == 0:
+            break
+        bounded = running_sums(
+            state,
+            {
+                "low": F.when(F.col("status") != "rejected", F.col("delta")).otherwise(F.lit(0)),
+                "high": F.when(F.col("status") == "accepted", F.col("delta")).otherwise(F.lit(0)),
+            },
+        )
+        is_open = F.col("status") == "open"
+        state = bounded.select(
+            *[c for c in state.columns if c != "status"],
+            F.when(is_open & (F.col("start_stock") + F.col("low_sum") + F.col("delta") >= 0), F.lit("accepted"))
+            .when(is_open & (F.col("start_stock") + F.col("high_sum") + F.col("delta") < 0), F.lit("rejected"))
+            .otherwise(F.col("status"))
+            .alias("status"),
+        ).checkpoint(eager=True)
+
+    settled = running_sums(
+        state, {"applied": F.when(F.col("status") == "accepted", F.col("delta")).otherwise(F.lit(0))}, inclusive=True
+    )
+    decided = settled.select(
+        "move_id",
+        "product_id",
+        "delta",
+        "moved_at",
+        "__part",
+        "status",
+        "start_stock",
+        (F.col("start_stock") + F.col("applied_sum") - F.when(F.col("status") == "accepted", F.col("delta")).otherwise(0))
+        .alias("stock_before"),
+        (F.col("start_stock") + F.col("applied_sum")).cast("int").alias("stock_after"),
+    )
+
+    # Products with open moves: replay in order from the first open move, whose stock is exact.
+    first_open = (
+        decided.where(F.col("status") == "open")
+        .groupBy("product_id")
+        .agg(F.min(F.struct("__part", *ORDER)).alias("__first"))
+    )
+    position = F.struct("__part", *ORDER)
+    tagged = decided.join(first_open, "product_id", "left").withColumn(
+        "__replay", F.col("__first").isNotNull() & (position >= F.col("__first"))
+    )
+    suffix_start = tagged.where(F.col("__replay") & (position == F.col("__first"))).select(
+        "product_id", F.col("stock_before").alias("replay_start")
+    )
+    replayed = (
+        tagged.where(F.col("__replay"))
+        .join(suffix_start, "product_id")
+        .select("move_id", "product_id", "delta", "moved_at", F.col("replay_start").alias("start_stock"))
+        .repartitionByRange("product_id")
+        .sortWithinPartitions("product_id", *ORDER)
+        .select("move_id", "product_id", "delta", "start_stock")
+        .mapInPandas(_replay, LEDGER_SCHEMA)
+    )
+    settled_rows = tagged.where(~F.col("__replay")).select(
+        "move_id",
+        "product_id",
+        "delta",
+        (F.col("status") == "accepted").alias("accepted"),
+        "stock_after",
+    )
+    return settled_rows.unionByName(replayed)

@@ -104,7 +104,8 @@ def replay(start, moves):
     return out
 
 
-def test_ledger_matches_brute_force(spark):
+@pytest.mark.parametrize("rounds", [0, 1, 2, 6])
+def test_ledger_matches_brute_force(spark, rounds):
     rng = random.Random(11)
     starts = {1: 5, 2: 0, 3: None, 4: 50}
     rows, expected = [], {}
@@ -126,7 +127,7 @@ def test_ledger_matches_brute_force(spark):
     rng.shuffle(rows)
     moves = spark.createDataFrame(rows, "move_id long, product_id long, delta int, moved_at timestamp, reason string")
     got = {r.move_id: (r.product_id, r.delta, r.accepted, r.stock_after)
-           for r in stock_ledger(catalog(spark, list(starts.items())), moves.repartition(5)).collect()}
+           for r in stock_ledger(catalog(spark, list(starts.items())), moves.repartition(5), rounds).collect()}
     assert got == expected
 
 
