@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowmart.sources.flows import sql_string
+
 # Columns typed by cleaning, and their Spark types.
 TYPED_FLOW_COLUMNS: dict[str, str] = {
     "dur": "float",
@@ -30,40 +32,52 @@ DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
 NORMAL_CATEGORY = "Normal"
 
 
-def _parsed(name: str, target: str) -> Column:
-    return F.expr(f"try_cast(trim(`{name}`) AS {target})")
+def _parsed_sql(name: str, target: str) -> str:
+    return f"try_cast(trim(`{name}`) AS {target})"
+
+
+def converts_sql(name: str, target: str) -> str:
+    """SQL condition: the non-NULL text of ``name`` converts to ``target`` (NULL where it is NULL).
+
+    The pattern is tested first, so only number-shaped text is ever cast.
+    """
+    parsed = _parsed_sql(name, target)
+    if target in ("int", "bigint", "smallint"):
+        return f"(`{name}` RLIKE {sql_string(INTEGER_TEXT)} AND {parsed} IS NOT NULL)"
+    return (
+        f"(`{name}` RLIKE {sql_string(DECIMAL_TEXT)} AND {parsed} IS NOT NULL "
+        f"AND abs({parsed}) < double('inf'))"
+    )
 
 
 def converts(name: str, target: str) -> Column:
     """True where the non-NULL text of ``name`` converts to ``target`` (NULL where it is NULL)."""
-    value = F.col(name)
-    parsed = _parsed(name, target)
-    if target in ("int", "bigint", "smallint"):
-        return value.rlike(INTEGER_TEXT) & parsed.isNotNull()
-    return value.rlike(DECIMAL_TEXT) & parsed.isNotNull() & (F.abs(parsed) < F.lit(float("inf")))
+    return F.expr(converts_sql(name, target))
 
 
-def checked_cast(name: str, target: str) -> Column:
-    """Cast text ``name`` to ``target``; NULL stays NULL and any other bad value fails the job."""
+def checked_cast_sql(name: str, target: str) -> str:
+    """SQL expression: text ``name`` cast to ``target``; NULL stays NULL, any other bad value fails the job."""
+    message = sql_string(f"flow cleaning: column {name} holds a value that is not a {target}: ")
     return (
-        F.when(F.col(name).isNull(), F.lit(None).cast(target))
-        .when(converts(name, target), _parsed(name, target))
-        .otherwise(
-            F.raise_error(
-                F.concat(
-                    F.lit(f"flow cleaning: column {name} holds a value that is not a {target}: '"),
-                    F.col(name),
-                    F.lit("'"),
-                )
-            ).cast(target)
-        )
-        .alias(name)
+        f"CASE WHEN `{name}` IS NULL THEN CAST(NULL AS {target}) "
+        f"WHEN {converts_sql(name, target)} THEN {_parsed_sql(name, target)} "
+        f"ELSE CAST(raise_error(concat({message}, `{name}`)) AS {target}) END"
     )
 
 
+def checked_cast(name: str, target: str) -> Column:
+    """Cast text ``name`` to ``target``; NULL stays NULL and any other bad value fails the job."""
+    return F.expr(checked_cast_sql(name, target)).alias(name)
+
+
 def retype(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Give the named columns new types at once, in place; one bad value fails the whole change."""
-    return df.select(*[checked_cast(c, types[c]) if c in types else F.col(c) for c in df.columns])
+    """Give the named columns new types at once, in place; one bad value fails the whole change.
+
+    The projection goes to Spark as SQL expressions, so it is built in one call.
+    """
+    return df.selectExpr(
+        *[f"{checked_cast_sql(c, types[c])} AS `{c}`" if c in types else f"`{c}`" for c in df.columns]
+    )
 
 
 def fill_null(df: DataFrame, column: str, value: str) -> DataFrame:
@@ -75,9 +89,17 @@ def clean_flows(raw: DataFrame) -> DataFrame:
     """The cleaned flow table every report reads: six typed columns and filled categories.
 
     ``raw`` holds the 49 text columns with missing-value tokens already NULL.
-    Row count and column order are kept.
+    Row count and column order are kept. One projection, built in one call.
     """
-    return fill_null(retype(raw, TYPED_FLOW_COLUMNS), "attack_cat", NORMAL_CATEGORY)
+
+    def cleaned(c: str) -> str:
+        if c in TYPED_FLOW_COLUMNS:
+            return f"{checked_cast_sql(c, TYPED_FLOW_COLUMNS[c])} AS `{c}`"
+        if c == "attack_cat":
+            return f"coalesce(`attack_cat`, {sql_string(NORMAL_CATEGORY)}) AS `attack_cat`"
+        return f"`{c}`"
+
+    return raw.selectExpr(*[cleaned(c) for c in raw.columns])
 
 
 def flow_quality_audit(raw: DataFrame) -> DataFrame:

@@ -37,21 +37,28 @@ RAW_FLOW_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for na
 CSV_ENCODING = "ISO-8859-1"
 
 
+def sql_string(text: str) -> str:
+    """``text`` as a Spark SQL string literal (backslashes and quotes escaped)."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def missing_to_null_sql(name: str) -> str:
+    """SQL expression: column ``name`` with missing-value tokens as NULL."""
+    tokens = ", ".join(sql_string(t) for t in MISSING_TOKENS)
+    return f"CASE WHEN `{name}` IN ({tokens}) THEN NULL ELSE `{name}` END"
+
+
 def null_missing_tokens(df: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Turn every whole-field missing-value token into NULL; nothing else changes.
 
-    One projection over all columns: no trimming, no case change, and
-    applying it twice gives the same rows.
+    One projection over all columns, given to Spark as SQL expressions so it
+    is built in a single call: no trimming, no case change, and applying it
+    twice gives the same rows.
     """
     targets = set(columns if columns is not None else df.columns)
-    tokens = list(MISSING_TOKENS)
-    return df.select(
-        *[
-            F.when(F.col(name).isin(tokens), F.lit(None).cast("string")).otherwise(F.col(name)).alias(name)
-            if name in targets
-            else F.col(name)
-            for name in df.columns
-        ]
+    return df.selectExpr(
+        *[f"{missing_to_null_sql(name)} AS `{name}`" if name in targets else f"`{name}`" for name in df.columns]
     )
 
 
