@@ -92,23 +92,19 @@ _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def _type_rank(name: str):
-    """0-3: the narrowest of INFERRED_TYPES that holds this value (NULL for a NULL value).
+def _type_rank_sql(name: str) -> str:
+    """SQL: 0-3, the narrowest of INFERRED_TYPES that holds this value (NULL for a NULL value).
 
     Only text that looks like an integer is ever cast, so non-numeric text
     costs one pattern match and no failed cast.
     """
-    trimmed = F.trim(F.col(name))
-    as_int = F.expr(f"try_cast(trim(`{name}`) AS INT)")
-    as_long = F.expr(f"try_cast(trim(`{name}`) AS BIGINT)")
+    trimmed = f"trim(`{name}`)"
     return (
-        F.when(F.col(name).isNull(), F.lit(None))
-        .when(
-            trimmed.rlike(_INTEGER_TEXT),
-            F.when(as_int.isNotNull(), F.lit(0)).when(as_long.isNotNull(), F.lit(1)).otherwise(F.lit(2)),
-        )
-        .when(trimmed.rlike(_DECIMAL_TEXT), F.lit(2))
-        .otherwise(F.lit(3))
+        f"CASE WHEN `{name}` IS NULL THEN NULL "
+        f"WHEN {trimmed} RLIKE {sql_string(_INTEGER_TEXT)} THEN "
+        f"CASE WHEN try_cast({trimmed} AS INT) IS NOT NULL THEN 0 "
+        f"WHEN try_cast({trimmed} AS BIGINT) IS NOT NULL THEN 1 ELSE 2 END "
+        f"WHEN {trimmed} RLIKE {sql_string(_DECIMAL_TEXT)} THEN 2 ELSE 3 END"
     )
 
 
@@ -120,7 +116,7 @@ def infer_column_types(df: DataFrame) -> DataFrame:
     types: per column, the widest type any value needs (a ``max`` with partial
     aggregates per partition). One projection then casts.
     """
-    ranks = df.agg(*[F.max(_type_rank(name)).alias(name) for name in df.columns]).first().asDict()
+    ranks = df.selectExpr(*[f"max({_type_rank_sql(name)}) AS `{name}`" for name in df.columns]).first().asDict()
     projected = []
     for name in df.columns:
         rank = ranks[name]
