@@ -78,16 +78,18 @@ def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield out
 
 
-def running_sums(df: DataFrame, values: dict[str, Column], inclusive: bool = False) -> DataFrame:
-    """Per product, running sums of ``values`` in (time, move id) order, without gathering a product.
+def running_sums(
+    df: DataFrame, values: dict[str, Column], inclusive: bool = False, order: tuple[str, ...] = ORDER
+) -> DataFrame:
+    """Per product, running sums of ``values`` in ``order``, without gathering a product in one task.
 
     ``df`` must carry ``__part``, the index of a range partition on
-    (product_id, moved_at, move_id). Each partition sums its own rows, and
-    each (product, partition) adds the totals of the product's earlier
-    partitions. Sums are exclusive (rows strictly before) unless ``inclusive``.
+    (product_id, *order). Each partition sums its own rows, and each
+    (product, partition) adds the totals of the product's earlier partitions.
+    Sums are exclusive (rows strictly before) unless ``inclusive``.
     """
     frame_end = Window.currentRow if inclusive else -1
-    local = Window.partitionBy("__part", "product_id").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, frame_end)
+    local = Window.partitionBy("__part", "product_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
     with_values = df.withColumns(values)
     summed = with_values.withColumns(
         {f"{name}_local": F.coalesce(F.sum(name).over(local), F.lit(0)) for name in values}
