@@ -5,12 +5,17 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import tables_dir
-from flowmart.operators.cleaning import clean_flows, duplicate_audit, flow_quality_audit
+from flowmart.operators.cleaning import clean_flows, duplicate_audit, fill_null, flow_quality_audit, retype
 from flowmart.plans import flow_jobs
-from flowmart.sources.flows import FLOW_COLUMNS, RAW_FLOW_SCHEMA, null_missing_tokens, read_raw_flows
+from flowmart.sources.flows import (
+    FLOW_COLUMNS,
+    RAW_FLOW_SCHEMA,
+    infer_column_types,
+    null_missing_tokens,
+    read_raw_flows,
+)
 
 
 def raw_rows(spark, rows):
@@ -95,7 +100,12 @@ def test_notebook_preview_is_first_rows_in_stored_order(spark):
 def test_inferred_types(spark):
     df = null_missing_tokens(raw_rows(spark, [{"sport": "1", "dur": "0.5", "sbytes": "NA", "srcip": "a"},
                                               {"sport": "70000000000", "dur": "2", "sbytes": "3", "srcip": "b"}]))
-    from flowmart.sources.flows import infer_column_types
-
     types = dict(infer_column_types(df.select("sport", "dur", "sbytes", "srcip")).dtypes)
     assert types == {"sport": "bigint", "dur": "double", "sbytes": "int", "srcip": "string"}
+
+
+def test_fill_null_and_retype_building_blocks(spark):
+    df = spark.createDataFrame([(None, " 7 "), ("", None), ("x", "8")], "c string, n string")
+    filled = fill_null(df, "c", "Normal")
+    assert [r.c for r in filled.collect()] == ["Normal", "", "x"]
+    assert [r.n for r in retype(df, {"n": "bigint"}).collect()] == [7, None, 8]
