@@ -224,8 +224,9 @@ def targeted_ports(flows: DataFrame, rows_over: int = 5, k: int = 20, exact_rate
 def exploited_protocols(flows: DataFrame, rows_over: int = 100, k: int = 20, true_rate: bool = False) -> DataFrame:
     """Protocols with more than ``rows_over`` flows: counts, attacks, rate, mean duration and bytes.
 
-    Without ``true_rate`` the rate column is 100.00 on every row, as the
-    original report computes it (it counts every row as an attack); with
+    Without ``true_rate`` the rate column is 100.00 on every row: this
+    report's published rate counts every row of the protocol, and that
+    definition is kept so existing dashboards read the same. With
     ``true_rate`` it is the real attack share, rounded to two places.
     """
     rate = (

@@ -65,8 +65,8 @@ def null_missing_tokens(df: DataFrame, columns: tuple[str, ...] | None = None) -
 def read_raw_flows(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a flow export with the fixed 49-column text schema.
 
-    ``fmt`` is ``"parquet"`` for a stored export or ``"csv"`` for the original
-    headerless Latin-1 file. Missing-value tokens are mapped to NULL. Scanning
+    ``fmt`` is ``"parquet"`` for a stored export or ``"csv"`` for the raw
+    headerless Latin-1 export. Missing-value tokens are mapped to NULL. Scanning
     is split across executors by file blocks; no column is inferred.
     """
     if fmt == "csv":
