@@ -33,16 +33,14 @@ def _session_checkpoint_dir(spark: SparkSession) -> str | None:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, naming one under the warehouse only if unset."""
     current = _session_checkpoint_dir(spark)
-    if current:
-        try:
-            if not spark.sparkContext.getCheckpointDir():
-                spark.sparkContext.setCheckpointDir(current)
-        except Exception:
-            pass
-        return current
     fallback = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-    spark.sparkContext.setCheckpointDir(fallback)
-    return spark.sparkContext.getCheckpointDir() or fallback
+    try:
+        context = spark.sparkContext
+    except Exception:
+        return current or fallback
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(current or fallback)
+    return context.getCheckpointDir() or current or fallback
 
 
 def storage_root(spark: SparkSession) -> str:
