@@ -4,7 +4,11 @@
   counters), built batch by batch from vectorised value counts, and the
   partition summaries are merged by a Spark aggregation. Each estimate is a
   lower bound that is short of the exact count by at most N / (counters + 1).
-* Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``).
+* Distinct counts use Spark's DataSketches HLL aggregate (``hll_sketch_agg``):
+  a group with few distinct values keeps an exact list of hashed coupons and
+  only switches to the fixed-size HLL array (2^14 four-bit registers, 8 KB,
+  about 0.8% error) when it grows, so small groups are counted exactly and
+  large ones in bounded memory.
 * Quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``),
   which returns values that occur in the data.
 """
@@ -68,11 +72,11 @@ def heavy_hitters(df: DataFrame, column: str, k: int = 20, counters: int = 4000,
     )
 
 
-def approx_distinct_per_group(df: DataFrame, group: str, column: str, rsd: float = 0.01) -> DataFrame:
-    """Rows per ``group`` (exact) and estimated distinct non-NULL ``column`` values (HyperLogLog++)."""
+def approx_distinct_per_group(df: DataFrame, group: str, column: str, lg_k: int = 14) -> DataFrame:
+    """Rows per ``group`` (exact) and estimated distinct non-NULL ``column`` values (HLL sketch)."""
     return df.groupBy(group).agg(
         F.count(F.lit(1)).alias("flows"),
-        F.approx_count_distinct(column, rsd).cast("double").alias("approx_sources"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)), F.lit(0)).cast("double").alias("approx_sources"),
     )
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import tables_dir
-from flowmart.operators.sketches import heavy_hitters
+from flowmart.operators.sketches import approx_distinct_per_group, heavy_hitters
 from flowmart.plans import flow_jobs
 
 
@@ -66,3 +66,12 @@ def test_duration_quantiles_rank_bounds(spark):
             target = math.ceil(q * n)
             assert min(abs(k - target) for k in ranks) <= 0.01 * n
         assert r.median_duration <= r.p95_duration
+
+
+def test_distinct_estimate_is_zero_without_sources_and_exact_when_small(spark):
+    df = spark.createDataFrame(
+        [("d1", None), ("d1", None), ("d2", "a"), ("d2", "a"), ("d2", "b")] + [("d3", f"s{i}") for i in range(300)],
+        "dstip string, srcip string",
+    )
+    got = {r.dstip: (r.flows, r.approx_sources) for r in approx_distinct_per_group(df, "dstip", "srcip").collect()}
+    assert got == {"d1": (2, 0.0), "d2": (3, 2.0), "d3": (300, 300.0)}
