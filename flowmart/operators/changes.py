@@ -91,7 +91,7 @@ def first_per_key(rows: DataFrame, keys: list[Column], order_by: str) -> DataFra
 def skip_existing(rows: DataFrame, table: DataFrame, row_keys: list[Column], table_keys: list[Column]) -> DataFrame:
     """Rows whose key matches no row of ``table`` (rows with a NULL key part are kept)."""
     names = [f"__key{i}" for i in range(len(row_keys))]
-    existing = table.select(*[k.alias(n) for k, n in zip(table_keys, names)])
+    existing = table.select(*[k.alias(n) for k, n in zip(table_keys, names)]).distinct()
     keyed = rows.withColumns(dict(zip(names, row_keys)))
     return keyed.join(existing, names, "left_anti").drop(*names)
 

@@ -93,7 +93,9 @@ def key_violations(tables: dict[str, DataFrame], specs=SHOP_SPECS) -> DataFrame:
 def orphans(child: DataFrame, parent: DataFrame, column: str, parent_column: str = "id", ignore_case: bool = False) -> DataFrame:
     """Child rows whose non-NULL ``column`` matches no ``parent_column`` of ``parent``."""
     key = (lambda c: F.lower(F.col(c))) if ignore_case else (lambda c: F.col(c))
-    parent_keys = parent.select(key(parent_column).alias("__parent_key")).where(F.col("__parent_key").isNotNull())
+    parent_keys = (
+        parent.select(key(parent_column).alias("__parent_key")).where(F.col("__parent_key").isNotNull()).distinct()
+    )
     return child.where(F.col(column).isNotNull()).join(
         parent_keys, key(column) == F.col("__parent_key"), "left_anti"
     )

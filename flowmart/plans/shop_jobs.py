@@ -191,7 +191,7 @@ def stock_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def purge_deleted_accounts(accounts: DataFrame, reviews: DataFrame, orders: DataFrame):
     """Soft-deleted accounts no order refers to, with their review counts; and the tables without them."""
-    buyers = orders.where(F.col("customer_id").isNotNull()).select(F.col("customer_id").alias("id"))
+    buyers = orders.where(F.col("customer_id").isNotNull()).select(F.col("customer_id").alias("id")).distinct()
     purged = accounts.where(F.col("deleted") == F.lit(True)).select("id").join(buyers, "id", "left_anti")
     report = changes.count_refs(purged, reviews, "customer_id", "reviews_removed")
     return report, changes.remove_keys(accounts, "id", purged), changes.remove_keys(reviews, "customer_id", purged)
@@ -217,7 +217,8 @@ def delete_products_cascade(catalog: DataFrame, reviews: DataFrame, items: DataF
 
 def unsold_products(catalog: DataFrame, items: DataFrame) -> DataFrame:
     """Ids of catalog products that no order line refers to."""
-    return catalog.select("id").join(items.select(F.col("product_id").alias("id")), "id", "left_anti")
+    sold = items.select(F.col("product_id").alias("id")).distinct()
+    return catalog.select("id").join(sold, "id", "left_anti")
 
 
 def delete_products_cascade_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -115,7 +115,8 @@ def customer_summary(accounts: DataFrame, orders: DataFrame) -> DataFrame:
 
 def customers_without_orders(accounts: DataFrame, orders: DataFrame) -> DataFrame:
     """Names of accounts that no order row refers to (one row per account)."""
-    buyers = orders.where(F.col("customer_id").isNotNull()).select(F.col("customer_id").alias("id"))
+    # One row per buyer: a customer with very many orders becomes one key before the join.
+    buyers = orders.where(F.col("customer_id").isNotNull()).select(F.col("customer_id").alias("id")).distinct()
     return accounts.join(buyers, "id", "left_anti").select("name")
 
 
