@@ -1,9 +1,10 @@
-"""Reference SQL (DuckDB dialect) for the flow reports, used to test them.
+"""Reference SQL (DuckDB dialect) for the flow jobs, used to test them.
 
-Each constant states what one report returns over a view named ``flows``
-holding the raw export. They share one CTE that maps missing-value tokens to
-NULL, types the six numeric columns and fills the attack category. ``//`` is
-DuckDB's integer division.
+Each constant states what one job returns over a view named ``flows`` holding
+the raw export: the reports share one CTE that maps missing-value tokens to
+NULL, types the six numeric columns and fills the attack category; the ingest,
+cleaning and audit statements spell out all 49 columns. ``//`` is DuckDB's
+integer division.
 """
 
 from __future__ import annotations
