@@ -42,7 +42,7 @@ def flow_features(flows: DataFrame) -> DataFrame:
     return flows.select("stime", *numeric, *categorical, target)
 
 
-def attack_pipeline(num_trees: int = 40, max_depth: int = 10, seed: int = 7) -> Pipeline:
+def attack_pipeline(num_trees: int = 20, max_depth: int = 8, seed: int = 7) -> Pipeline:
     indexers = [
         StringIndexer(inputCol=f"c_{c}", outputCol=f"i_{c}", handleInvalid="keep") for c in CATEGORICAL_FEATURES
     ]
