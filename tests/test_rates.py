@@ -3,6 +3,11 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from fractions import Fraction
+from math import floor
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from pyspark.sql import functions as F
 
@@ -63,3 +68,28 @@ def test_distinct_list_sorts_by_code_point_and_is_null_when_empty(spark):
 def test_hour_is_utc_and_keeps_fractions(spark):
     df = spark.createDataFrame([(1700002799.75,), (1700002800.0,), (0.0,)], "t double")
     assert [r[0] for r in df.select(utc_hour_of_day(F.col("t"))).collect()] == [22, 23, 0]
+
+
+def _half_away(value: Fraction) -> int:
+    """Round a fraction to an integer, halves away from zero."""
+    sign = -1 if value < 0 else 1
+    return sign * int(floor(abs(value) + Fraction(1, 2)))
+
+
+@settings(max_examples=1, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 10**12), st.integers(1, 10**12)), min_size=50, max_size=200),
+       st.lists(st.tuples(st.integers(-(10**15), 10**15), st.integers(1, 10**6)), min_size=50, max_size=200))
+def test_rates_match_exact_fractions(spark, shares, means):
+    shares = [(min(p, w), w) for p, w in shares]
+    df = spark.createDataFrame(shares, "part long, whole long")
+    got = df.select(
+        "part", "whole",
+        exact_percent("part", "whole").alias("e"), truncated_percent("part", "whole").alias("t"),
+    ).collect()
+    for r in got:
+        exact = Fraction(100 * r.part, r.whole)
+        assert r.e == Decimal(_half_away(exact * 100)) / 100
+        assert r.t == Decimal(floor(exact))
+    mdf = spark.createDataFrame(means, "s long, n long")
+    for r in mdf.select("s", "n", rounded_integer_mean("s", "n").alias("m")).collect():
+        assert r.m == _half_away(Fraction(r.s, r.n))
