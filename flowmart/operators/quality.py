@@ -150,23 +150,52 @@ def type_violations(tables: dict[str, DataFrame], specs=SHOP_SPECS) -> DataFrame
     return reduce(DataFrame.unionByName, parts)
 
 
+def _row_level_labels(spec: TableSpec) -> list[Column]:
+    """Per row, one (check, detail) struct for each broken row-level rule, NULL otherwise."""
+
+    def label(condition: Column, check: str, detail: str) -> Column:
+        return F.when(condition, F.struct(F.lit(check).alias("check"), F.lit(detail).alias("detail")))
+
+    labels = [label(F.col(c).isNull(), "not_null", c) for c in spec.required]
+    labels += [label(~predicate(), "predicate", rule) for rule, predicate in spec.rules.items()]
+    labels += [label(F.length(F.col(c)) > limit, "type_bounds", c) for c, limit in spec.max_text_length.items()]
+    labels += [label(_outside_decimal(c, p, s), "type_bounds", c) for c, (p, s) in spec.decimal_bounds.items()]
+    labels += [label(~F.col(c).rlike(UUID_PATTERN), "type_bounds", c) for c in spec.uuid_columns]
+    return labels
+
+
 def quality_audit(tables: dict[str, DataFrame], specs=SHOP_SPECS) -> DataFrame:
-    """Violations per (check, table, detail) over all five checks; groups with none are absent."""
-    details = [
-        ("not_null", null_violations(tables, specs).select("table_name", F.col("column_name").alias("detail"))),
-        ("predicate", check_violations(tables, specs).select("table_name", F.col("rule").alias("detail"))),
-        (
-            "unique",
-            key_violations(tables, specs).select("table_name", F.col("key_columns").alias("detail")),
-        ),
-        ("foreign_key", reference_violations(tables, specs).select("table_name", F.col("column_name").alias("detail"))),
-        ("type_bounds", type_violations(tables, specs).select("table_name", F.col("column_name").alias("detail"))),
-    ]
-    frames = [df.select(F.lit(check).alias("check_name"), "table_name", "detail") for check, df in details]
-    audit = reduce(DataFrame.unionByName, frames).groupBy("check_name", "table_name", "detail").agg(
-        F.count(F.lit(1)).alias("violations")
+    """Violations per (check, table, detail) over all five checks; groups with none are absent.
+
+    The row-level checks (required columns, value rules, type bounds) share
+    one scan per table; key and reference checks add their own aggregation
+    and anti-join. Counts are summed with map-side partial aggregates.
+    """
+    frames = []
+    for name, df in tables.items():
+        labels = _row_level_labels(specs[name])
+        if labels:
+            hits = F.filter(F.array(*labels), lambda x: x.isNotNull())
+            frames.append(
+                df.select(F.explode(hits).alias("hit")).select(
+                    F.col("hit.check").alias("check_name"), F.lit(name).alias("table_name"), F.col("hit.detail").alias("detail")
+                )
+            )
+    frames.append(
+        key_violations(tables, specs).select(
+            F.lit("unique").alias("check_name"), "table_name", F.col("key_columns").alias("detail")
+        )
+    )
+    frames.append(
+        reference_violations(tables, specs).select(
+            F.lit("foreign_key").alias("check_name"), "table_name", F.col("column_name").alias("detail")
+        )
+    )
+    return (
+        reduce(DataFrame.unionByName, frames)
+        .groupBy("check_name", "table_name", "detail")
+        .agg(F.count(F.lit(1)).alias("violations"))
     )
-    return audit
 
 
 def enforce(violations: DataFrame, what: str) -> None:
