@@ -90,7 +90,7 @@ def run_shop_script(
     accounts = keep("accounts_after_soft_delete", "customers", "accounts_2", changes.soft_delete(accounts, [1]))
     catalog = keep("catalog_after_restock", "products", "catalog_1", shop_jobs.restock(tables["catalog"]))
     placement_root = f"{root}/placement"
-    shop_jobs.place_orders_each(
+    outcome = shop_jobs.place_orders_each(
         {"shop_orders": tables["shop_orders"], "order_items": tables["order_items"], "catalog": catalog,
          "accounts": accounts},
         inputs["order_batch"],
@@ -98,7 +98,7 @@ def run_shop_script(
         now,
         placement_root,
     )
-    stored["placement_outcome"] = table_path(placement_root, "sales", "placement_outcome")
+    keep("placement_outcome", "sales", "placement_outcome", outcome)
     orders = spark.read.parquet(table_path(placement_root, "sales", "orders"))
     items = spark.read.parquet(table_path(placement_root, "sales", "order_items"))
     catalog = spark.read.parquet(table_path(placement_root, "products", "catalog"))

@@ -8,6 +8,7 @@ was stored, so generated values (ids, times) read the same every time.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,15 @@ from flowmart.operators import orders as orders_ops
 from flowmart.operators.ledger import stock_ledger
 from flowmart.plans import shop_reports as reports
 from flowmart.sources.shop import SHOP_SPECS, STORED_NAMES, read_shop_tables
-from flowmart.sources.store import new_run_dir, read_input, table_path, write_table
+from flowmart.sources.store import (
+    append_rows,
+    create_if_absent,
+    new_run_dir,
+    read_input,
+    replace_table,
+    table_path,
+    write_table,
+)
 
 # Product looked up by name when no name is given: the shop's mug.
 DEFAULT_PRODUCT_NAME = "Sunrise Brew Co. Mug"
@@ -132,10 +141,11 @@ def assign_serial_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.assign_serial_ids(signups, "seq", changes.max_id(accounts)).select("seq", "id")
 
 
-def merge_signups(accounts: DataFrame, signups: DataFrame, now: dt.datetime) -> DataFrame:
-    """Accounts plus the signups whose email is new (exact text), first signup per email winning.
+def new_account_rows(accounts: DataFrame, signups: DataFrame, now: dt.datetime) -> DataFrame:
+    """Account rows for the signups whose email is new (exact text), first signup per email winning.
 
-    Fails, changing nothing, if any signup lacks a name, email or password hash.
+    Ids continue after the largest stored id, in signup order. Fails, changing
+    nothing, if any signup lacks a name, email or password hash.
     """
     quality.enforce(
         signups.where(F.col("name").isNull() | F.col("email").isNull() | F.col("passwd_hash").isNull()),
@@ -146,13 +156,36 @@ def merge_signups(accounts: DataFrame, signups: DataFrame, now: dt.datetime) ->
     inserted = new_accounts(numbered.select("seq", "id", "name", "email", "passwd_hash"), now).join(
         numbered.select("seq", "id"), "seq"
     )
-    return accounts.unionByName(inserted.select(*accounts.columns))
+    return inserted.select(*accounts.columns)
+
+
+def merge_signups(accounts: DataFrame, signups: DataFrame, now: dt.datetime) -> DataFrame:
+    """Accounts plus the signups whose email is new (see :func:`new_account_rows`)."""
+    return accounts.unionByName(new_account_rows(accounts, signups, now))
+
+
+def shop_table_locations(root: str) -> dict[str, str]:
+    """Where each shop table is stored under ``root``."""
+    return {name: table_path(root, SHOP_SPECS[name].namespace, STORED_NAMES[name]) for name in SHOP_SPECS}
+
+
+def open_shop_tables(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Store the given tables under ``root`` where none is stored yet, and read them from there."""
+    spark = next(iter(tables.values())).sparkSession
+    paths = shop_table_locations(root)
+    for name, df in tables.items():
+        create_if_absent(df, paths[name])
+    return {name: spark.read.parquet(paths[name]) for name in tables}
 
 
 def account_signup_merge_job(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
-    merged = merge_signups(read_input(spark, tables_dir, "accounts"), read_input(spark, tables_dir, "signups"), now or _now_utc())
+    """Append the signups with new emails to the accounts table and return the whole table."""
     root = new_run_dir(spark, "signup-merge")
-    return write_table(merged, table_path(root, "customers", "accounts"))
+    accounts = open_shop_tables({"accounts": read_input(spark, tables_dir, "accounts")}, root)["accounts"]
+    rows = new_account_rows(accounts, read_input(spark, tables_dir, "signups"), now or _now_utc())
+    path = shop_table_locations(root)["accounts"]
+    append_rows(rows, path)
+    return spark.read.parquet(path)
 
 
 def soft_delete_accounts_job(spark: SparkSession, tables_dir: str, ids=(1,)) -> DataFrame:
@@ -262,26 +295,41 @@ def _now_aware() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def insert_returning_orders_job(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
-    """Insert the batch orders that arrive without an id and return their stored generated ids."""
-    t = _tables(spark, tables_dir, "shop_orders", "accounts")
-    batch = read_input(spark, tables_dir, "order_batch")
-    root = new_run_dir(spark, "insert-orders")
+def _batch_dir(root: str, kind: str) -> str:
+    # Each placed batch keeps its own record of what was inserted.
+    return f"{root}/sales/{kind}/{uuid.uuid4().hex}"
+
+
+def insert_returning_orders(
+    tables: dict[str, DataFrame], batch: DataFrame, now: dt.datetime, root: str
+) -> DataFrame:
+    """Append the batch orders that arrive without an id, with generated ids; return the stored rows.
+
+    Only the new rows are written: appended to the orders table under ``root``.
+    """
     inserted = write_table(
-        orders_ops.new_orders_without_ids(t["shop_orders"], t["accounts"], batch, now or _now_aware()),
-        table_path(root, "sales", "inserted_orders"),
-    )
-    quality.enforce(orders_ops.id_clashes(inserted, t["shop_orders"]), "generated id clashes")
-    appended = t["shop_orders"].unionByName(
-        inserted.select(F.col("order_id").alias("id"), "customer_id", "order_date", "total_amount")
+        orders_ops.new_orders_without_ids(tables["shop_orders"], tables["accounts"], batch, now),
+        _batch_dir(root, "inserted_orders"),
     )
-    write_table(appended, table_path(root, "sales", "orders"))
+    quality.enforce(orders_ops.id_clashes(inserted, tables["shop_orders"]), "generated id clashes")
+    paths = shop_table_locations(root)
+    create_if_absent(tables["shop_orders"], paths["shop_orders"])
+    append_rows(inserted.select(F.col("order_id").alias("id"), "customer_id", "order_date", "total_amount"),
+                paths["shop_orders"])
     return inserted
 
 
+def insert_returning_orders_job(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """Insert the batch orders that arrive without an id and return their stored generated ids."""
+    root = new_run_dir(spark, "insert-orders")
+    tables = open_shop_tables(_tables(spark, tables_dir, "shop_orders", "accounts"), root)
+    return insert_returning_orders(tables, read_input(spark, tables_dir, "order_batch"), now or _now_aware(), root)
+
+
 def insert_items_if_absent_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Order lines plus the new batch lines whose (order, product) pair is not stored yet."""
-    t = _tables(spark, tables_dir, "order_items", "shop_orders", "catalog")
+    """Append the batch lines whose (order, product) pair is new; return the whole order lines table."""
+    root = new_run_dir(spark, "insert-items")
+    t = open_shop_tables(_tables(spark, tables_dir, "order_items", "shop_orders", "catalog"), root)
     kept = orders_ops.items_to_insert(
         t["order_items"],
         read_input(spark, tables_dir, "order_batch_items"),
@@ -289,8 +337,20 @@ def insert_items_if_absent_job(spark: SparkSession, tables_dir: str) -> DataFram
         read_input(spark, tables_dir, "order_batch"),
         t["catalog"],
     )
-    root = new_run_dir(spark, "insert-items")
-    return write_table(t["order_items"].unionByName(kept), table_path(root, "sales", "order_items"))
+    path = shop_table_locations(root)["order_items"]
+    append_rows(kept, path)
+    return spark.read.parquet(path)
+
+
+def _store_placement(tables: dict[str, DataFrame], orders: DataFrame, lines: DataFrame, root: str) -> None:
+    """Append new orders and lines under ``root`` and replace the catalog with stock taken."""
+    paths = shop_table_locations(root)
+    for name in ("shop_orders", "order_items", "catalog"):
+        create_if_absent(tables[name], paths[name])
+    new_catalog = orders_ops.take_stock(tables["catalog"], lines)
+    append_rows(orders, paths["shop_orders"])
+    append_rows(lines, paths["order_items"])
+    replace_table(new_catalog, paths["catalog"])
 
 
 def place_order_batch(
@@ -298,7 +358,11 @@ def place_order_batch(
 ) -> DataFrame:
     """Place a whole batch of orders or none: check every rule, then write orders, lines and stock.
 
-    Returns the stored new orders (``order_id``, ``customer_id``, ``order_date``, ``total_amount``).
+    ``tables`` are the current shop tables; the ones stored under ``root`` are
+    changed in place: new orders and lines are appended (existing files are
+    not rewritten) and the catalog is replaced with the reduced stock. Returns
+    the stored new orders (``order_id``, ``customer_id``, ``order_date``,
+    ``total_amount``).
     """
     orders, items, catalog = tables["shop_orders"], tables["order_items"], tables["catalog"]
     quality.enforce(
@@ -309,63 +373,63 @@ def place_order_batch(
         orders_ops.with_generated_ids(batch).select(
             F.col("id").alias("order_id"), "customer_id", F.lit(now).cast("timestamp").alias("order_date"), "total_amount"
         ),
-        table_path(root, "sales", "inserted_orders"),
+        _batch_dir(root, "inserted_orders"),
     )
     quality.enforce(orders_ops.id_clashes(inserted, orders), "generated id clashes")
-    write_table(
-        orders.unionByName(inserted.select(F.col("order_id").alias("id"), "customer_id", "order_date", "total_amount")),
-        table_path(root, "sales", "orders"),
+    _store_placement(
+        tables,
+        inserted.select(F.col("order_id").alias("id"), "customer_id", "order_date", "total_amount"),
+        batch_items.select(*orders_ops.ITEM_COLUMNS),
+        root,
     )
-    write_table(items.unionByName(batch_items.select(*orders_ops.ITEM_COLUMNS)), table_path(root, "sales", "order_items"))
-    write_table(orders_ops.take_stock(catalog, batch_items), table_path(root, "products", "catalog"))
     return inserted
 
 
 def place_order_batch_job(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    root = new_run_dir(spark, "place-batch")
+    tables = _tables(spark, tables_dir, "shop_orders", "order_items", "catalog", "accounts")
     return place_order_batch(
-        _tables(spark, tables_dir, "shop_orders", "order_items", "catalog", "accounts"),
+        tables,
         read_input(spark, tables_dir, "order_batch"),
         read_input(spark, tables_dir, "order_batch_items"),
         now or _now_aware(),
-        new_run_dir(spark, "place-batch"),
+        root,
     )
 
 
 def place_orders_each(
     tables: dict[str, DataFrame], batch: DataFrame, batch_items: DataFrame, now: dt.datetime, root: str
 ) -> DataFrame:
-    """Place each batch order as its own step; write accepted orders, their lines and reduced stock.
+    """Place each batch order as its own step; append accepted orders and lines, reduce stock.
 
     Returns one row per batch order row: ``order_id``, ``accepted``, ``reason``.
+    The decisions are also stored under ``root`` with each order's step.
     """
-    orders, items, catalog = tables["shop_orders"], tables["order_items"], tables["catalog"]
+    orders, catalog = tables["shop_orders"], tables["catalog"]
     decisions, steps = orders_ops.place_each(orders, catalog, tables["accounts"], batch, batch_items)
     outcome = write_table(
         steps.join(decisions, "step").select("step", F.col("id").alias("order_id"), "id_key", "customer_id",
                                              "total_amount", "accepted", "reason"),
-        table_path(root, "sales", "placement_outcome"),
+        _batch_dir(root, "placements"),
     )
     placed = outcome.where(F.col("accepted"))
     new_lines = batch_items.join(
         placed.select(F.col("id_key").alias("__k")), F.lower(F.col("order_id")) == F.col("__k"), "left_semi"
     ).select(*orders_ops.ITEM_COLUMNS)
-    write_table(
-        orders.unionByName(
-            placed.select(F.col("order_id").alias("id"), "customer_id",
-                          F.lit(now).cast("timestamp").alias("order_date"), "total_amount")
-        ),
-        table_path(root, "sales", "orders"),
+    new_orders = placed.select(
+        F.col("order_id").alias("id"), "customer_id", F.lit(now).cast("timestamp").alias("order_date"), "total_amount"
     )
-    write_table(items.unionByName(new_lines), table_path(root, "sales", "order_items"))
-    write_table(orders_ops.take_stock(catalog, new_lines), table_path(root, "products", "catalog"))
+    _store_placement(tables, new_orders, new_lines, root)
     return outcome.select("order_id", "accepted", "reason")
 
 
 def place_orders_each_job(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    root = new_run_dir(spark, "place-each")
+    tables = _tables(spark, tables_dir, "shop_orders", "order_items", "catalog", "accounts")
     return place_orders_each(
-        _tables(spark, tables_dir, "shop_orders", "order_items", "catalog", "accounts"),
+        tables,
         read_input(spark, tables_dir, "order_batch"),
         read_input(spark, tables_dir, "order_batch_items"),
         now or _now_aware(),
-        new_run_dir(spark, "place-each"),
+        root,
     )

@@ -138,3 +138,18 @@ def test_insert_returning_orders_stores_generated_ids(spark, scratch):
     unknown = spark.createDataFrame([(None, 99, 5.0)], batch.schema)
     with pytest.raises(ConstraintViolation):
         orders_ops.new_orders_without_ids(t["shop_orders"], t["accounts"], unknown, NOW)
+
+
+def test_placement_appends_without_rewriting_stored_orders(spark, scratch):
+    t = small_shop(spark)
+    stored = shop_jobs.open_shop_tables(t, scratch)
+    orders_dir = os.path.join(scratch, "sales", "orders")
+    before = {f for f in os.listdir(orders_dir) if f.endswith(".parquet")}
+    batch = spark.createDataFrame([("bbbbbbbb-0000-4000-8000-000000000002", 2, 9.99)],
+                                  "id string, customer_id long, total_amount double")
+    lines = spark.createDataFrame([("bbbbbbbb-0000-4000-8000-000000000002", 1, 1, 9.99, 1)],
+                                  "order_id string, product_id long, quantity int, price double, line_no long")
+    shop_jobs.place_orders_each(stored, batch, lines, NOW, scratch).collect()
+    after = {f for f in os.listdir(orders_dir) if f.endswith(".parquet")}
+    assert before < after
+    assert spark.read.parquet(orders_dir).count() == 2

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import functions as F
 
@@ -35,7 +34,7 @@ def test_shop_script_sequence(spark, scratch):
     accounts = spark.read.parquet(table_path(scratch, "customers", "accounts_2"))
     assert accounts.where("id = 1").first().deleted is True
     assert accounts.select("email").distinct().count() >= inputs["accounts"].select("email").distinct().count()
-    outcome = spark.read.parquet(os.path.join(scratch, "placement", "sales", "placement_outcome"))
+    outcome = spark.read.parquet(table_path(scratch, "sales", "placement_outcome"))
     assert outcome.count() == inputs["order_batch"].count()
     before = spark.read.parquet(table_path(scratch, "products", "catalog_2")).where("id = 1").first().stock_quantity
     after = spark.read.parquet(table_path(scratch, "products", "catalog_3")).where("id = 1").first().stock_quantity
