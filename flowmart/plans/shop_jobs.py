@@ -1,8 +1,11 @@
 """Shop jobs over a folder of input tables: reports, lookups, quality checks and table changes.
 
 Every job takes ``(spark, tables_dir)`` and returns a DataFrame. Jobs that
-change tables write the new tables under a fresh run folder and return what
-was stored, so generated values (ids, times) read the same every time.
+change tables work on a fresh run folder: the input tables are stored there
+first, inserts then append only their new rows, the small catalog is
+replaced, and what was stored is returned, so generated values (ids, times)
+read the same every time. The building blocks they call take DataFrames and
+the folder holding the live tables.
 """
 
 from __future__ import annotations
