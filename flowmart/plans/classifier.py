@@ -1,7 +1,7 @@
 """Attack classifier: learn attack flows from the flow features, train on earlier days, score the last.
 
 Spark ML does the work: string features are indexed, numeric text fields are
-parsed with ``try_cast`` (a missing or unparsable value becomes -1), and a
+parsed where they look like numbers (a missing or other value becomes -1), and a
 random forest is grown with Spark's distributed tree learner. The split is by
 time: every flow before the start of the last UTC day present trains the
 model, and every flow of that day is scored. ``label`` and ``attack_cat`` are
@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowmart.functions.epoch import SECONDS_PER_DAY
+from flowmart.operators.cleaning import DECIMAL_TEXT, TYPED_FLOW_COLUMNS
+from flowmart.sources.flows import sql_string
 
 # Numeric fields of a flow record used as features.
 NUMERIC_FEATURES: tuple[str, ...] = (
@@ -33,10 +35,13 @@ CATEGORICAL_FEATURES: tuple[str, ...] = ("proto", "state", "service")
 
 def flow_features(flows: DataFrame) -> DataFrame:
     """Feature columns of cleaned flows plus ``target`` (1.0 for an attack; a NULL label is 0)."""
-    numeric = [
-        F.coalesce(F.expr(f"try_cast(trim(CAST(`{c}` AS STRING)) AS DOUBLE)"), F.lit(-1.0)).alias(f"f_{c}")
-        for c in NUMERIC_FEATURES
-    ]
+    def number(c: str) -> str:
+        if c in TYPED_FLOW_COLUMNS:
+            return f"CAST(`{c}` AS DOUBLE)"
+        # Only number-shaped text is cast, so text such as a lone space costs no failed cast.
+        return f"CASE WHEN `{c}` RLIKE {sql_string(DECIMAL_TEXT)} THEN try_cast(trim(`{c}`) AS DOUBLE) END"
+
+    numeric = [F.coalesce(F.expr(number(c)), F.lit(-1.0)).alias(f"f_{c}") for c in NUMERIC_FEATURES]
     categorical = [F.coalesce(F.col(c), F.lit("<none>")).alias(f"c_{c}") for c in CATEGORICAL_FEATURES]
     target = F.when(F.col("label") == 1, F.lit(1.0)).otherwise(F.lit(0.0)).alias("target")
     return flows.select("stime", *numeric, *categorical, target)
