@@ -436,3 +436,8 @@ def place_orders_each_job(spark: SparkSession, tables_dir: str, now: dt.datetime
         now or _now_aware(),
         root,
     )
+
+
+def price_mismatch_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir, "order_items", "catalog")
+    return reports.price_mismatch_lines(t["order_items"], t["catalog"])

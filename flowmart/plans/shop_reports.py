@@ -165,3 +165,27 @@ def order_total_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame
         F.coalesce(F.col("line_count"), F.lit(0)).alias("line_count"),
         (F.col("total_amount") - F.col("items_total")).cast("decimal(32,2)").alias("difference"),
     )
+
+
+def price_mismatch_lines(items: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Order lines whose price differs from their product's catalog price (both known).
+
+    ``order_id`` (as stored), ``product_id``, ``quantity``, ``line_price``,
+    ``catalog_price`` and ``difference`` (line minus catalog). Lines of unknown
+    products, or with a NULL price on either side, are left out. The catalog
+    side is one row per product, so the best-selling product's many lines
+    meet a single catalog row.
+    """
+    prices = catalog.select(F.col("id").alias("product_id"), F.col("price").alias("catalog_price"))
+    return (
+        items.join(prices, "product_id")
+        .where(F.col("price").isNotNull() & F.col("catalog_price").isNotNull() & (F.col("price") != F.col("catalog_price")))
+        .select(
+            "order_id",
+            "product_id",
+            "quantity",
+            F.col("price").alias("line_price"),
+            "catalog_price",
+            (F.col("price") - F.col("catalog_price")).alias("difference"),
+        )
+    )

@@ -70,3 +70,10 @@ SELECT h.order_id, h.total_amount, l.items_total, coalesce(l.line_count, 0) AS l
 FROM h LEFT JOIN l ON h.order_id = l.order_id
 WHERE h.total_amount IS NULL OR l.items_total IS NULL OR h.total_amount <> l.items_total
 """
+
+PRICE_MISMATCH_LINES_SQL = """
+SELECT i.order_id, i.product_id, i.quantity, i.price AS line_price, p.price AS catalog_price,
+       CAST(i.price - p.price AS DECIMAL(11,2)) AS difference
+FROM order_items i JOIN catalog p ON i.product_id = p.id
+WHERE i.price IS NOT NULL AND p.price IS NOT NULL AND i.price <> p.price
+"""

@@ -39,6 +39,7 @@ FLOW = [
 SHOP = [
     "top_customers", "order_details", "sales_by_category", "customer_summary", "customers_without_orders",
     "product_popularity", "account_directory", "product_stock_lookup", "order_total_reconciliation",
+    "price_mismatch_lines",
 ]
 QUALITY = ["check_not_null", "check_predicate", "check_unique", "check_foreign_key", "check_type_bounds",
            "shop_quality_audit"]
