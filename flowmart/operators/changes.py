@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowmart.operators.quality import ConstraintViolation, enforce
+from flowmart.operators.quality import ConstraintViolation, enforce, keys_found
 from flowmart.sources.store import ensure_checkpoint_dir
 
 # Bits of monotonically_increasing_id that hold the row's position in its partition.
@@ -89,9 +89,13 @@ def first_per_key(rows: DataFrame, keys: list[Column], order_by: str) -> DataFra
 
 
 def skip_existing(rows: DataFrame, table: DataFrame, row_keys: list[Column], table_keys: list[Column]) -> DataFrame:
-    """Rows whose key matches no row of ``table`` (rows with a NULL key part are kept)."""
+    """Rows whose key matches no row of ``table`` (rows with a NULL key part are kept).
+
+    The table is only filtered by the rows' keys (:func:`keys_found`), so a
+    small batch never shuffles a large table.
+    """
     names = [f"__key{i}" for i in range(len(row_keys))]
-    existing = table.select(*[k.alias(n) for k, n in zip(table_keys, names)]).distinct()
+    existing = keys_found(table, table_keys, rows, row_keys)
     keyed = rows.withColumns(dict(zip(names, row_keys)))
     return keyed.join(existing, names, "left_anti").drop(*names)
 

@@ -101,6 +101,29 @@ def orphans(child: DataFrame, parent: DataFrame, column: str, parent_column: str
     )
 
 
+def keys_found(table: DataFrame, table_keys: list[Column], probe: DataFrame, probe_keys: list[Column]) -> DataFrame:
+    """The distinct non-NULL keys of ``probe`` that occur in ``table`` (columns ``__key0``, ``__key1``, ...).
+
+    Meant for a small probe (a batch) against a large table: the table is
+    filtered by the probe's distinct keys with a semi-join, so it is scanned
+    once and, once the adaptive planner has measured the key set as small,
+    never shuffled; only the matching keys come back.
+    """
+    names = [f"__key{i}" for i in range(len(probe_keys))]
+    present = reduce(lambda acc, n: acc & F.col(n).isNotNull(), names, F.lit(True))
+    wanted = probe.select(*[k.alias(n) for k, n in zip(probe_keys, names)]).where(present).distinct()
+    return table.select(*[k.alias(n) for k, n in zip(table_keys, names)]).join(wanted, names, "left_semi").distinct()
+
+
+def batch_orphans(
+    batch: DataFrame, parent: DataFrame, column: str, parent_column: str = "id", ignore_case: bool = False
+) -> DataFrame:
+    """Like :func:`orphans`, for a small ``batch`` against a large ``parent``: the parent is only filtered."""
+    key = (lambda c: F.lower(F.col(c))) if ignore_case else (lambda c: F.col(c))
+    found = keys_found(parent, [key(parent_column)], batch, [key(column)])
+    return batch.where(F.col(column).isNotNull()).join(found, key(column) == F.col("__key0"), "left_anti")
+
+
 def reference_violations(tables: dict[str, DataFrame], specs=SHOP_SPECS) -> DataFrame:
     """References to no parent: ``table_name``, ``row_ref``, ``column_name``, ``missing_value``."""
     parts = []
