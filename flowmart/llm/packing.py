@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from flowmart.llm.storage import stored_once
 from flowmart.sources.store import read_input
 
+VOCABULARY = "byte_bpe_50k"
 WINDOW_TOKENS = 1024
 END_ID = 0
 
@@ -144,4 +145,4 @@ def pack_documents_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     docs = read_input(spark, tables_dir, "documents")
-    return piece_digests(pack(docs, os.path.join(folder, "byte_bpe_50k")))
+    return piece_digests(pack(docs, os.path.join(folder, VOCABULARY)))
