@@ -83,14 +83,17 @@ def mix_plan(measured: DataFrame, weights: DataFrame, max_repeats: int = MAX_REP
     first = _boundary(joined(measured, targets.select("source", "rest")), coarse, "rest").select(
         "source", F.col("bucket").alias("edge"), (F.col("rest") - F.col("before")).alias("left")
     )
+    first = stored_once(first, "mixing-edges")
     inside = joined(measured, first, coarse == F.col("edge"))
     second = _boundary(inside, F.col("position"), "left")
     # The last position is taken too when that ends nearer to the target.
     nearer = (F.col("before") + F.col("words") - F.col("left") < F.col("left") - F.col("before")).cast("bigint")
     second = second.select(F.col("source").alias("of"), (F.col("bucket") + nearer).alias("threshold"))
-    return targets.join(second, F.col("source").eqNullSafe(F.col("of")), "left").select(
+    plan = targets.join(second, F.col("source").eqNullSafe(F.col("of")), "left").select(
         "source", "source_size", "target", "rounds", F.coalesce("threshold", F.lit(0)).alias("threshold")
     )
+    # Stored, so that its size is known: with few sources the documents then need no shuffle to meet it.
+    return stored_once(plan, "mixing-plan")
 
 
 def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
