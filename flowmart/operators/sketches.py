@@ -1,9 +1,7 @@
 """Approximate answers in bounded memory: heavy hitters, distinct counts and quantiles.
 
-* Heavy hitters use a Misra-Gries summary per partition (a fixed number of
-  counters), built batch by batch from vectorised value counts, and the
-  partition summaries are merged by a Spark aggregation. Each estimate is a
-  lower bound that is short of the exact count by at most N / (counters + 1).
+* Heavy hitters use Spark's frequent-items aggregate (``approx_top_k``), whose
+  summaries have a fixed size and merge across partitions.
 * Distinct counts use Spark's DataSketches HLL aggregate (``hll_sketch_agg``):
   a group with few distinct values keeps an exact list of hashed coupons and
   only switches to the fixed-size HLL array (2^14 four-bit registers, 8 KB,
@@ -15,60 +13,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_NULL_KEY = object()
-
-
-def _prune(counts: dict, counters: int) -> dict:
-    if len(counts) <= counters:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[counters]
-    return {k: v - cut for k, v in counts.items() if v > cut}
-
-
-def _summarise(column: str, counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        for pdf in batches:
-            values = pdf[column].astype(object).where(pdf[column].notna(), None)
-            nulls = int(values.isna().sum())
-            batch = values.dropna().value_counts()
-            for key, n in zip(batch.index, batch.to_numpy()):
-                counts[key] = counts.get(key, 0) + int(n)
-            if nulls:
-                counts[_NULL_KEY] = counts.get(_NULL_KEY, 0) + nulls
-            counts = _prune(counts, counters)
-        if counts:
-            yield pd.DataFrame(
-                {
-                    column: [None if k is _NULL_KEY else k for k in counts],
-                    "estimate": [int(v) for v in counts.values()],
-                }
-            )
-
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, column: str, k: int = 20, counters: int = 4000, count_alias: str = "approx_flows") -> DataFrame:
-    """The ``k`` most frequent values of a string ``column`` with estimated counts (NULL is a value).
+def heavy_hitters(df: DataFrame, column: str, k: int = 20, tracked: int = 10_000, count_alias: str = "approx_flows") -> DataFrame:
+    """The ``k`` most frequent values of ``column`` with estimated counts (NULL is a value).
 
-    Memory per task is bounded by ``counters``; the merged candidates are at
-    most ``counters`` rows per partition. With N rows, every estimate is
-    within N / (counters + 1) below the exact count, so every value whose
-    count exceeds the k-th largest by more than that margin is chosen.
+    The summary keeps about ``tracked`` values whatever the data's size, so an
+    estimate can be off by a few times the row count over ``tracked``.
     """
-    schema = f"{column} string, estimate bigint"
-    summaries = df.select(column).mapInPandas(_summarise(column, counters), schema)
+    top = df.agg(F.expr(f"approx_top_k(`{column}`, {k}, {tracked})").alias("top"))
     return (
-        summaries.groupBy(column)
-        .agg(F.sum("estimate").cast("bigint").alias(count_alias))
+        top.select(F.inline("top"))
+        .select(F.col("item").alias(column), F.col("count").alias(count_alias))
         .orderBy(F.desc(count_alias), F.asc_nulls_last(column))
-        .limit(k)
     )
 
 

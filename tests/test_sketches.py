@@ -25,15 +25,16 @@ def test_heavy_hitters_within_bounds(spark, scale):
     assert all(k in got for k, c in exact.items() if c > kth + 0.002 * n)
 
 
-def test_heavy_hitters_with_few_counters_and_a_hot_key(spark):
-    # One value holds a third of the rows; NULL is a value too.
+def test_heavy_hitters_with_a_hot_key_and_null(spark):
     values = ["hot"] * 3000 + [None] * 700 + [f"v{i % 2000}" for i in range(5300)]
     df = spark.createDataFrame([(v,) for v in values], "srcip string").repartition(6)
-    n = len(values)
-    got = {r.srcip: r.approx_flows for r in heavy_hitters(df, "srcip", k=3, counters=50).collect()}
-    exact = Counter(values)
-    assert set(got) >= {"hot", None}
-    assert all(exact[k] - n / 51 <= v <= exact[k] for k, v in got.items())
+    got = [(r.srcip, r.approx_flows) for r in heavy_hitters(df, "srcip", k=3).collect()]
+    assert got[:2] == [("hot", 3000), (None, 700)] and len(got) == 3
+
+
+def test_heavy_hitters_when_all_are_equally_rare(spark):
+    df = spark.range(9000).selectExpr("cast(id AS string) AS srcip")
+    assert heavy_hitters(df, "srcip", k=20).count() == 20
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
