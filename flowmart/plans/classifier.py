@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,17 +48,21 @@ def flow_features(flows: DataFrame) -> DataFrame:
 
 
 def attack_pipeline(num_trees: int = 20, max_depth: int = 8, seed: int = 7) -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=f"c_{c}", outputCol=f"i_{c}", handleInvalid="keep") for c in CATEGORICAL_FEATURES
-    ]
+    indexer = StringIndexer(
+        inputCols=[f"c_{c}" for c in CATEGORICAL_FEATURES], outputCols=[f"i_{c}" for c in CATEGORICAL_FEATURES], handleInvalid="keep"
+    )
+    # The sum drops the note that these are categories, so a tree splits them by rank of frequency, however many there are.
+    ranks = SQLTransformer(
+        statement=f"SELECT *, {', '.join(f'i_{c} + 0.0D AS r_{c}' for c in CATEGORICAL_FEATURES)} FROM __THIS__"
+    )
     assembler = VectorAssembler(
-        inputCols=[f"f_{c}" for c in NUMERIC_FEATURES] + [f"i_{c}" for c in CATEGORICAL_FEATURES],
+        inputCols=[f"f_{c}" for c in NUMERIC_FEATURES] + [f"r_{c}" for c in CATEGORICAL_FEATURES],
         outputCol="features",
     )
     forest = RandomForestClassifier(
         labelCol="target", featuresCol="features", numTrees=num_trees, maxDepth=max_depth, maxBins=64, seed=seed
     )
-    return Pipeline(stages=[*indexers, assembler, forest])
+    return Pipeline(stages=[indexer, ranks, assembler, forest])
 
 
 def last_day_start(flows: DataFrame) -> float | None:
@@ -68,14 +72,17 @@ def last_day_start(flows: DataFrame) -> float | None:
 
 
 def evaluate(predictions: DataFrame) -> DataFrame:
-    """One row: scored rows, accuracy, attack recall and attack precision of ``prediction`` vs ``target``."""
+    """One row: scored rows, accuracy, attack recall and attack precision of ``prediction`` vs ``target``.
+
+    A rate over no rows is NULL.
+    """
     hit = F.col("prediction") == F.col("target")
     tp = F.count_if((F.col("prediction") == 1.0) & (F.col("target") == 1.0))
     return predictions.agg(
         F.count(F.lit(1)).alias("scored_rows"),
-        (F.count_if(hit) / F.count(F.lit(1))).alias("accuracy"),
-        (tp / F.count_if(F.col("target") == 1.0)).alias("attack_recall"),
-        (tp / F.count_if(F.col("prediction") == 1.0)).alias("attack_precision"),
+        F.try_divide(F.count_if(hit), F.count(F.lit(1))).alias("accuracy"),
+        F.try_divide(tp, F.count_if(F.col("target") == 1.0)).alias("attack_recall"),
+        F.try_divide(tp, F.count_if(F.col("prediction") == 1.0)).alias("attack_precision"),
     ).select(
         "scored_rows",
         F.col("accuracy").cast("double"),
