@@ -3,7 +3,8 @@
 Each job takes ``(spark, tables_dir)``, streams one input table as arriving
 files, and returns the table the stream keeps up to date. Progress is kept in
 a checkpoint folder beside the output, so running the same stream again with
-the same folders continues where it stopped.
+the same ``root`` continues where it stopped; without one a run starts anew in a
+folder of its own.
 """
 
 from __future__ import annotations
@@ -14,17 +15,17 @@ from flowmart.sources.store import new_run_dir, read_input, table_path
 from flowmart.streaming.jobs import ingest_flow_stream, stream_hourly_attack_windows, stream_stock_levels
 
 
-def flow_stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def flow_stream_ingest_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream the raw flow files into the cleaned flow table and return it."""
-    root = new_run_dir(spark, "flow-stream")
+    root = root or new_run_dir(spark, "flow-stream")
     target = table_path(root, "network_ids", "network_traffic")
     ingest_flow_stream(spark, f"{tables_dir.rstrip('/')}/flows.parquet", target, f"{root}/_checkpoints/ingest")
     return spark.read.parquet(target)
 
 
-def hourly_attack_windows_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_attack_windows_stream_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream raw flows into the cleaned table, then stream that table into hourly window counts."""
-    root = new_run_dir(spark, "hourly-windows")
+    root = root or new_run_dir(spark, "hourly-windows")
     cleaned = table_path(root, "network_ids", "network_traffic")
     ingest_flow_stream(spark, f"{tables_dir.rstrip('/')}/flows.parquet", cleaned, f"{root}/_checkpoints/ingest")
     target = table_path(root, "network_ids", "hourly_attack_windows")
@@ -32,9 +33,9 @@ def hourly_attack_windows_stream_job(spark: SparkSession, tables_dir: str) -> Da
     return spark.read.parquet(target)
 
 
-def stock_stream_apply_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stock_stream_apply_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream stock moves into current stock levels per catalog product and return them."""
-    root = new_run_dir(spark, "stock-stream")
+    root = root or new_run_dir(spark, "stock-stream")
     target = table_path(root, "products", "stock_levels")
     stream_stock_levels(
         spark,

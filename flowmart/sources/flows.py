@@ -62,6 +62,11 @@ def null_missing_tokens(df: DataFrame, columns: tuple[str, ...] | None = None) -
     )
 
 
+# Batch and stream readers alike fail on a malformed line, and keep empty fields as empty text, so that the
+# mapping of missing-value tokens decides.
+CSV_OPTIONS = {"header": "false", "encoding": CSV_ENCODING, "mode": "FAILFAST", "nullValue": "\u0000", "emptyValue": ""}
+
+
 def read_raw_flows(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a flow export with the fixed 49-column text schema.
 
@@ -71,14 +76,7 @@ def read_raw_flows(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     """
     if fmt == "csv":
         raw = (
-            spark.read.schema(RAW_FLOW_SCHEMA)
-            .option("header", "false")
-            .option("encoding", CSV_ENCODING)
-            .option("mode", "FAILFAST")
-            # Keep empty fields as empty text, so the token mapping decides.
-            .option("nullValue", "\u0000")
-            .option("emptyValue", "")
-            .csv(path)
+            spark.read.schema(RAW_FLOW_SCHEMA).options(**CSV_OPTIONS).csv(path)
         )
     else:
         raw = spark.read.schema(RAW_FLOW_SCHEMA).format(fmt).load(path)

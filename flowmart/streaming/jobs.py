@@ -22,14 +22,12 @@ restarts where it left off:
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowmart.operators.cleaning import TYPED_FLOW_COLUMNS, clean_flows
-from flowmart.sources.flows import CSV_ENCODING, RAW_FLOW_SCHEMA, null_missing_tokens
+from flowmart.sources.flows import CSV_OPTIONS, RAW_FLOW_SCHEMA, null_missing_tokens
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -44,16 +42,15 @@ CLEANED_FLOW_SCHEMA = T.StructType(
 
 
 def _source(spark: SparkSession, schema: T.StructType, path: str, fmt: str, files_per_batch: int | None):
-    """A file stream over ``path``: a folder, or a single file name inside a folder."""
+    """A file stream over ``path``: a folder of files, or a single file."""
     reader = spark.readStream.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "false").option("encoding", CSV_ENCODING).option("nullValue", "\u0000")
+        reader = reader.options(**CSV_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if path.endswith(f".{fmt}") and not path.endswith("/"):
-        folder, name = os.path.split(path.rstrip("/"))
-        return reader.option("pathGlobFilter", name).load(folder)
-    return reader.load(path)
+    # As a pattern, the path may name one file as well as a folder of files; a plain path must be a folder.
+    path = path.rstrip("/")
+    return reader.load(f"{path[:-1]}[{path[-1]}]")
 
 
 def ingest_flow_stream(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import same_rows, tables_dir
-from flowmart.plans import flow_jobs
+from flowmart.plans import flow_jobs, stream_jobs
 from flowmart.streaming.jobs import (
     hourly_attack_windows,
     ingest_flow_stream,
@@ -101,3 +101,14 @@ def test_flow_ingest_stream_reads_latin1_csv_files(spark, scratch):
     assert len(rows) == 3
     assert rows[0].sbytes == 120 and rows[0].dbytes is None and rows[0].attack_cat == "Caf\xe9"
     assert rows[0].stime == 1700002799.0 and rows[0].dur == 0.25
+
+
+def test_stream_jobs_read_folders_of_files_once(spark, scratch):
+    folder = f"{scratch}/tables"
+    for name in ("flows", "stock_moves", "catalog"):
+        spark.read.parquet(f"{tables_dir('sf0.001')}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for name in ("flow_stream_ingest", "hourly_attack_windows_stream", "stock_stream_apply"):
+        job = getattr(stream_jobs, f"{name}_job")
+        expected = sorted(map(str, job(spark, tables_dir("sf0.001")).collect()))
+        for _ in range(2):  # a second run finds nothing new
+            assert sorted(map(str, job(spark, folder, f"{scratch}/{name}").collect())) == expected
