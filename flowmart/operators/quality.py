@@ -101,24 +101,16 @@ def orphans(child: DataFrame, parent: DataFrame, column: str, parent_column: str
     )
 
 
-# Most probe keys broadcast to every task when filtering a large table (a few tens of MB).
-BROADCAST_KEY_LIMIT = 2_000_000
-
-
 def keys_found(table: DataFrame, table_keys: list[Column], probe: DataFrame, probe_keys: list[Column]) -> DataFrame:
     """The distinct non-NULL keys of ``probe`` that occur in ``table`` (columns ``__key0``, ``__key1``, ...).
 
-    Meant for a small probe (a batch) against a large table. The probe's
-    distinct keys are counted first (reading at most one key past the limit);
-    when there are at most ``BROADCAST_KEY_LIMIT`` of them they are broadcast,
-    so the table is filtered in place by a semi-join and never shuffled.
-    Beyond the limit the ordinary shuffled semi-join runs.
+    Meant for a small probe (a batch) against a large table: adaptive execution
+    measures the probe's distinct keys and broadcasts them when they are few
+    bytes, so that the table is filtered in place; otherwise both are shuffled.
     """
     names = [f"__key{i}" for i in range(len(probe_keys))]
     present = reduce(lambda acc, n: acc & F.col(n).isNotNull(), names, F.lit(True))
     wanted = probe.select(*[k.alias(n) for k, n in zip(probe_keys, names)]).where(present).distinct()
-    if wanted.limit(BROADCAST_KEY_LIMIT + 1).count() <= BROADCAST_KEY_LIMIT:
-        wanted = F.broadcast(wanted)
     return table.select(*[k.alias(n) for k, n in zip(table_keys, names)]).join(wanted, names, "left_semi").distinct()
 
 
