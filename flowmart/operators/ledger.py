@@ -8,7 +8,8 @@ open:
    products are left out, and the rest are range-partitioned on (product,
    time, move id) and checkpointed, so a product with very many moves is
    spread over several partitions in time order.
-2. Moves that add stock, and moves of a product with NULL stock, are
+2. With a start below zero, moves are rejected until one lifts the stock to
+   zero or more by itself. Other moves that add stock, and moves of a product with NULL stock, are
    accepted at once. For each open (negative) move, two running sums give
    bounds on the stock before it: a lower bound counting every open move as
    applied, and an upper bound counting none. A move that fits under the
@@ -124,13 +125,23 @@ def stock_ledger(catalog: DataFrame, moves: DataFrame, rounds: int = 2) -> DataF
         .select("move_id", "product_id", "delta", "moved_at")
         .join(start, "product_id")
     )
+    # From a stock below zero every move is rejected until one alone lifts it to zero or more.
+    position = F.struct("moved_at", "move_id")
+    below = known.where("start_stock < 0")
+    lifts = below.groupBy("product_id").agg(F.min(F.when(F.col("start_stock") + F.col("delta") >= 0, position)).alias("lift"))
+    known = known.join(lifts, "product_id", "left").withColumn(
+        "sunk", (F.coalesce("start_stock", F.lit(0)) < 0) & (F.col("lift").isNull() | (position < F.col("lift")))
+    )
     state = (
         known.repartitionByRange("product_id", *ORDER)
         .withColumn("__part", F.spark_partition_id())
         .withColumn(
             "status",
-            F.when(F.col("start_stock").isNull() | (F.col("delta") >= 0), F.lit("accepted")).otherwise(F.lit("open")),
+            F.when(F.col("sunk"), F.lit("rejected"))
+            .when(F.col("start_stock").isNull() | (F.col("delta") >= 0), F.lit("accepted"))
+            .otherwise(F.lit("open")),
         )
+        .drop("lift", "sunk")
         .checkpoint(eager=True)
     )
 

@@ -107,7 +107,7 @@ def replay(start, moves):
 @pytest.mark.parametrize("rounds", [0, 1, 2, 6])
 def test_ledger_matches_brute_force(spark, rounds):
     rng = random.Random(11)
-    starts = {1: 5, 2: 0, 3: None, 4: 50}
+    starts = {1: 5, 2: 0, 3: None, 4: 50, 5: -4, 6: -1000}
     rows, expected = [], {}
     move_id = 0
     for product, start in starts.items():
