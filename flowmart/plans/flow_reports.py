@@ -9,15 +9,13 @@ per-partition heap. Thresholds are strict, ties are broken by the group keys
 (ascending, NULL last), and rates use exact integer arithmetic
 (:mod:`flowmart.functions.rates`).
 
-Share-of-total columns divide by a scalar subquery that sums the aggregated
-group counts. Spark reuses the aggregation's shuffle for it, so the flows are
-read once, and only one partial sum per partition meets in a single task; no
-window ever gathers rows into one partition.
+Share-of-total columns divide by a window sum over the aggregated groups, one row
+per attack category, so the flows are read once and no window sees raw rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowmart.functions import (
@@ -43,9 +41,9 @@ def _attacks(alias: str):
     return F.count_if(is_attack()).alias(alias)
 
 
-def _total(groups: DataFrame, column: str):
-    """Sum of ``column`` over all aggregated groups, as a scalar subquery."""
-    return groups.select(F.sum(column)).scalar()
+def _total(column: str):
+    """Sum of ``column`` over all aggregated groups: a window over one row per category."""
+    return F.sum(column).over(Window.partitionBy())
 
 
 def flow_preview(flows: DataFrame, n: int = 10) -> DataFrame:
@@ -64,7 +62,7 @@ def attack_distribution(flows: DataFrame) -> DataFrame:
         F.count("dbytes").alias("dbytes_n"),
     )
     return (
-        groups.withColumn("all_rows", _total(groups, "frequency"))
+        groups.withColumn("all_rows", _total("frequency"))
         .select(
             "attack_cat",
             "frequency",
@@ -85,7 +83,7 @@ def top_attack_types(flows: DataFrame, k: int = 10, exclude: str = "Normal") ->
         .agg(F.count(F.lit(1)).alias("frequency"))
     )
     return (
-        groups.withColumn("kept_rows", _total(groups, "frequency"))
+        groups.withColumn("kept_rows", _total("frequency"))
         .select("attack_cat", "frequency", exact_percent("frequency", "kept_rows").alias("percentage"))
         .orderBy(F.desc("frequency"), F.asc_nulls_last("attack_cat"))
         .limit(k)

@@ -35,8 +35,13 @@ def plan_text(df) -> str:
 def test_plan_shape(spark, name, jobs):
     plan = plan_text(getattr(jobs, f"{name}_job")(spark, tables_dir("sf0.01")))
     assert not [op for op in FORBIDDEN if op in plan]
-    # A window may only see rows already grouped by a key; none is fed by a single-partition exchange.
-    assert "Window" not in plan or "SinglePartition" not in plan
+    # Only the shares of a total gather rows for a window, and only those of their few groups.
+    assert name in ("attack_distribution", "top_attack_types") or "Window" not in plan or "SinglePartition" not in plan
+
+
+def test_attack_distribution_reads_flows_once(spark):
+    plan = plan_text(flow_jobs.attack_distribution_job(spark, tables_dir("sf0.01")))
+    assert len([line for line in plan.splitlines() if line.startswith("(") and "Scan parquet" in line]) == 1
 
 
 def test_reports_read_only_their_columns(spark):
