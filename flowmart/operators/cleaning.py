@@ -26,8 +26,8 @@ TYPED_FLOW_COLUMNS: dict[str, str] = {
 
 # Text accepted as a number: optional spaces, sign and digits; floating types
 # also accept a fraction and an exponent.
-INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
-DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
+DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 NORMAL_CATEGORY = "Normal"
 

@@ -19,7 +19,7 @@ from flowmart.sources.store import read_input
 CATEGORIES: tuple[str, ...] = ("coffee", "mug", "t-shirt")
 
 # 8-4-4-4-12 hexadecimal digits, either case; version and variant digits are not checked.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
 @dataclass(frozen=True)
