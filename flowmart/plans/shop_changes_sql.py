@@ -63,4 +63,4 @@ WHERE NOT EXISTS (SELECT 1 FROM order_items i WHERE i.product_id = p.id)
 GROUP BY p.id
 """
 
-PRODUCT_LOOKUP_BY_NAME_SQL = "SELECT id, name FROM catalog WHERE name = 'Sunrise Brew Co. Mug'"
+PRODUCT_LOOKUP_BY_NAME_SQL = "SELECT id, name FROM catalog WHERE name = (SELECT name FROM catalog ORDER BY id LIMIT 1)"

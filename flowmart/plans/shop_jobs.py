@@ -11,6 +11,7 @@ the folder holding the live tables.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +32,6 @@ from flowmart.sources.store import (
     write_table,
 )
 
-# Product looked up by name when no name is given: the shop's mug.
-DEFAULT_PRODUCT_NAME = "Sunrise Brew Co. Mug"
-
 
 def _now_utc() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -80,8 +78,12 @@ def account_directory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.account_directory(read_input(spark, tables_dir, "accounts"))
 
 
-def product_lookup_by_name_job(spark: SparkSession, tables_dir: str, name: str = DEFAULT_PRODUCT_NAME) -> DataFrame:
-    return reports.product_lookup_by_name(read_input(spark, tables_dir, "catalog"), name)
+def product_lookup_by_name_job(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
+    """Products called ``name``; by default those that share the name of the product with the smallest id."""
+    catalog = read_input(spark, tables_dir, "catalog")
+    if name is None:
+        name = catalog.agg(F.min_by("name", "id")).first()[0]
+    return reports.product_lookup_by_name(catalog, name)
 
 
 def product_stock_lookup_job(spark: SparkSession, tables_dir: str, product_id: int = 1) -> DataFrame:
@@ -120,8 +122,12 @@ def check_type_bounds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.type_violations(_tables(spark, tables_dir, "catalog", "shop_orders", "order_items"))
 
 
-def shop_quality_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quality_audit(_all_shop(spark, tables_dir))
+def shop_quality_audit_job(spark: SparkSession, tables_dir: str, enforce: bool = False) -> DataFrame:
+    """Violations per check, table and rule; with ``enforce``, fail when there is any."""
+    audit = quality.quality_audit(_all_shop(spark, tables_dir))
+    if enforce:
+        quality.enforce(audit.where("violations > 0"), "the shop tables break a rule")
+    return audit
 
 
 # Table changes -------------------------------------------------------------
@@ -257,10 +263,13 @@ def unsold_products(catalog: DataFrame, items: DataFrame) -> DataFrame:
     return catalog.select("id").join(sold, "id", "left_anti")
 
 
-def delete_products_cascade_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delete every product no order line refers to, with its reviews."""
+def delete_products_cascade_job(spark: SparkSession, tables_dir: str, product_ids: Sequence[int] | None = None) -> DataFrame:
+    """Delete the given products with their reviews, or fail if any was ever ordered; by default all unsold ones."""
     t = _tables(spark, tables_dir, "catalog", "reviews", "order_items")
-    ids = unsold_products(t["catalog"], t["order_items"])
+    if product_ids is None:
+        ids = unsold_products(t["catalog"], t["order_items"])
+    else:
+        ids = t["catalog"].select("id").where(F.col("id").isin(list(product_ids)))
     report, catalog, reviews = delete_products_cascade(t["catalog"], t["reviews"], t["order_items"], ids)
     root = new_run_dir(spark, "delete-products")
     stored_report = write_table(report, table_path(root, "products", "deleted_products"))
