@@ -3,7 +3,8 @@
 Inputs are Parquet tables named ``<dir>/<name>.parquet``. Written tables are
 Parquet directories under a root folder that the caller names; when a caller
 names none, a fresh run folder is made under the session's shared checkpoint
-folder (``spark.checkpoint.dir``), or under the warehouse when that is unset.
+folder (``spark.checkpoint.dir``), or in local mode under the warehouse when that
+is unset.
 A written table is read back from storage, which cuts the lineage and makes
 generated values (ids, timestamps) stable for every later read.
 """
@@ -31,7 +32,10 @@ def _session_checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, naming one under the warehouse only if unset."""
+    """Return the session's checkpoint folder, naming one under the warehouse if unset in local mode.
+
+    On a cluster it must be set: the warehouse may lie on the driver's own disk.
+    """
     current = _session_checkpoint_dir(spark)
     fallback = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     try:
@@ -39,6 +43,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     except Exception:
         return current or fallback
     if not context.getCheckpointDir():
+        if not current and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         context.setCheckpointDir(current or fallback)
     return context.getCheckpointDir() or current or fallback
 
