@@ -11,11 +11,6 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLE_NAMES = (
-    "flows", "catalog", "accounts", "reviews", "shop_orders", "order_items",
-    "order_batch", "order_batch_items", "signups", "stock_moves",
-)
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -55,10 +50,10 @@ def duck(sql: str, folder: str) -> list[tuple]:
     """Run DuckDB SQL with every test table of ``folder`` registered as a view under its name."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for file in os.listdir(folder):
+        name, ending = os.path.splitext(file)
+        if ending == ".parquet":
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, file)}')")
     return con.execute(sql).fetchall()
 
 
