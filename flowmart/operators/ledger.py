@@ -18,10 +18,9 @@ open:
    of earlier partitions of the same product), so no product is ever
    gathered into one task. The first open move of a product always has equal
    bounds, so every round settles at least one move per contested product.
-3. After a few rounds, any product that still has open moves is replayed in
-   order from its first open move (exact stock known there) by a small
-   Python helper over Arrow batches; in practice this is a short suffix of a
-   few contested products.
+3. Moves still open after a few rounds are decided in order by a small Python
+   helper over Arrow batches. It sees only those moves, each with the stock that
+   the settled moves before it leave; a last running sum gives every move's stock.
 """
 
 from __future__ import annotations
@@ -35,48 +34,24 @@ from pyspark.sql import functions as F
 
 from flowmart.sources.store import ensure_checkpoint_dir
 
-LEDGER_SCHEMA = "move_id bigint, product_id bigint, delta int, accepted boolean, stock_after int"
-
 ORDER = ("moved_at", "move_id")
 
 
-def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Apply moves in order per product from ``start_stock`` (rows sorted by product, time, move id)."""
-    product = None
-    stock = None  # None means the product's stock is NULL
+def _decide_open(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Accept open moves that fit, in order per product (rows sorted by product, time, move id).
+
+    ``stock`` is what a product would have before the move if no open move had been accepted.
+    """
+    product, taken = None, 0
     for pdf in batches:
-        products = pdf["product_id"].to_numpy()
-        deltas = pdf["delta"].to_numpy()
-        starts = pdf["start_stock"]
-        start_null = starts.isna().to_numpy()
-        start_vals = starts.fillna(0).astype("int64").to_numpy()
-        accepted = np.zeros(len(pdf), dtype=bool)
-        after = np.zeros(len(pdf), dtype="int64")
-        after_null = np.zeros(len(pdf), dtype=bool)
-        for i in range(len(pdf)):
-            if products[i] != product:
-                product = products[i]
-                stock = None if start_null[i] else int(start_vals[i])
-            if stock is None:
-                accepted[i] = True
-                after_null[i] = True
-                continue
-            candidate = stock + int(deltas[i])
-            if candidate >= 0:
-                stock = candidate
-                accepted[i] = True
-            after[i] = stock
-        out = pd.DataFrame(
-            {
-                "move_id": pdf["move_id"].to_numpy(),
-                "product_id": products,
-                "delta": deltas,
-                "accepted": accepted,
-                "stock_after": pd.array(after, dtype="Int32"),
-            }
-        )
-        out.loc[after_null, "stock_after"] = pd.NA
-        yield out
+        fits = np.zeros(len(pdf), dtype=bool)
+        for i, (this, stock, delta) in enumerate(zip(pdf["product_id"], pdf["stock"], pdf["delta"])):
+            if this != product:
+                product, taken = this, 0
+            if stock + taken + delta >= 0:
+                fits[i] = True
+                taken += delta
+        yield pd.DataFrame({"open_id": pdf["move_id"], "fits": fits})
 
 
 def running_sums(
@@ -164,49 +139,22 @@ def stock_ledger(catalog: DataFrame, moves: DataFrame, rounds: int = 2) -> DataF
             .alias("status"),
         ).checkpoint(eager=True)
 
-    settled = running_sums(
-        state, {"applied": F.when(F.col("status") == "accepted", F.col("delta")).otherwise(F.lit(0))}, inclusive=True
-    )
-    decided = settled.select(
-        "move_id",
-        "product_id",
-        "delta",
-        "moved_at",
-        "__part",
-        "status",
-        "start_stock",
-        (F.col("start_stock") + F.col("applied_sum") - F.when(F.col("status") == "accepted", F.col("delta")).otherwise(0))
-        .alias("stock_before"),
-        (F.col("start_stock") + F.col("applied_sum")).cast("int").alias("stock_after"),
-    )
-
-    # Products with open moves: replay in order from the first open move, whose stock is exact.
-    first_open = (
-        decided.where(F.col("status") == "open")
-        .groupBy("product_id")
-        .agg(F.min(F.struct("__part", *ORDER)).alias("__first"))
-    )
-    position = F.struct("__part", *ORDER)
-    tagged = decided.join(first_open, "product_id", "left").withColumn(
-        "__replay", F.col("__first").isNotNull() & (position >= F.col("__first"))
-    )
-    suffix_start = tagged.where(F.col("__replay") & (position == F.col("__first"))).select(
-        "product_id", F.col("stock_before").alias("replay_start")
-    )
-    replayed = (
-        tagged.where(F.col("__replay"))
-        .join(suffix_start, "product_id")
-        .select("move_id", "product_id", "delta", "moved_at", F.col("replay_start").alias("start_stock"))
-        .repartitionByRange("product_id")
+    accepted_delta = F.when(F.col("status") == "accepted", F.col("delta")).otherwise(F.lit(0))
+    decided = (
+        running_sums(state, {"settled": accepted_delta})
+        .where(F.col("status") == "open")
+        .select("product_id", *ORDER, "delta", (F.col("start_stock") + F.col("settled_sum")).alias("stock"))
+        .repartition("product_id")
         .sortWithinPartitions("product_id", *ORDER)
-        .select("move_id", "product_id", "delta", "start_stock")
-        .mapInPandas(_replay, LEDGER_SCHEMA)
+        .select("move_id", "product_id", "delta", "stock")
+        .mapInPandas(_decide_open, "open_id bigint, fits boolean")
     )
-    settled_rows = tagged.where(~F.col("__replay")).select(
+    status = F.when(F.col("fits"), F.lit("accepted")).when(~F.col("fits"), F.lit("rejected")).otherwise(F.col("status"))
+    final = state.join(decided, F.col("move_id") == F.col("open_id"), "left").withColumn("status", status)
+    return running_sums(final.drop("open_id", "fits"), {"applied": accepted_delta}, inclusive=True).select(
         "move_id",
         "product_id",
         "delta",
         (F.col("status") == "accepted").alias("accepted"),
-        "stock_after",
+        (F.col("start_stock") + F.col("applied_sum")).cast("int").alias("stock_after"),
     )
-    return settled_rows.unionByName(replayed)
