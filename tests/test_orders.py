@@ -153,3 +153,18 @@ def test_placement_appends_without_rewriting_stored_orders(spark, scratch):
     after = {f for f in os.listdir(orders_dir) if f.endswith(".parquet")}
     assert before < after
     assert spark.read.parquet(orders_dir).count() == 2
+
+
+def test_place_each_settles_a_chain_of_orders(spark):
+    # Made-up orders: each wants the last unit of two products, the second of which the next order also wants.
+    steps = range(1, 7)
+    key = "00000000-0000-4000-8000-00000000000{}".format
+    orders = spark.createDataFrame([], "id string")
+    catalog = spark.createDataFrame([(i, 1) for i in range(1, 8)], "id bigint, stock_quantity int")
+    accounts = spark.createDataFrame([(1,)], "id bigint")
+    batch = spark.createDataFrame([(key(i), 1, 1) for i in steps], "id string, customer_id bigint, total_amount int")
+    lines = spark.createDataFrame(
+        [(key(i), p, 1) for i in steps for p in (i, i + 1)], "order_id string, product_id bigint, quantity int"
+    )
+    decisions, _ = orders_ops.place_each(orders, catalog, accounts, batch, lines)
+    assert sorted((r.step, r.accepted) for r in decisions.collect()) == [(i, i % 2 == 1) for i in steps]
