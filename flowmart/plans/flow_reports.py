@@ -11,6 +11,8 @@ per-partition heap. Thresholds are strict, ties are broken by the group keys
 
 Share-of-total columns divide by a window sum over the aggregated groups, one row
 per attack category, so the flows are read once and no window sees raw rows.
+Lists of categories are built from counts per address or port and category, not
+from single flows.
 """
 
 from __future__ import annotations
@@ -115,11 +117,13 @@ def suspicious_sources(flows: DataFrame, k: int = 20, exact_rates: bool = False)
     """Top ``k`` sources by attack flows, with totals, attack rate, bytes sent and categories."""
     rate = exact_percent if exact_rates else truncated_percent
     return (
-        flows.groupBy("srcip")
+        flows.groupBy("srcip", "attack_cat")
+        .agg(F.count(F.lit(1)).alias("n"), _attacks("hits"), F.sum("sbytes").alias("sent"))
+        .groupBy("srcip")
         .agg(
-            F.count(F.lit(1)).alias("total_connections"),
-            _attacks("attack_connections"),
-            F.sum("sbytes").alias("total_bytes_sent"),
+            F.sum("n").alias("total_connections"),
+            F.sum("hits").alias("attack_connections"),
+            F.sum("sent").alias("total_bytes_sent"),
             distinct_list("attack_cat").alias("attack_types"),
         )
         .select(
@@ -174,10 +178,12 @@ def targeted_destinations(flows: DataFrame, attacks_over: int = 5, k: int = 20)
     benign ones included, exactly (a two-level distinct aggregation).
     """
     return (
-        flows.groupBy("dstip")
+        flows.groupBy("dstip", "srcip", "attack_cat")
+        .agg(F.count(F.lit(1)).alias("n"), _attacks("hits"))
+        .groupBy("dstip")
         .agg(
-            F.count(F.lit(1)).alias("total_connections"),
-            _attacks("attack_count"),
+            F.sum("n").alias("total_connections"),
+            F.sum("hits").alias("attack_count"),
             distinct_list("attack_cat").alias("attack_types"),
             F.count_distinct("srcip").alias("unique_attackers"),
         )
@@ -199,10 +205,12 @@ def targeted_ports(flows: DataFrame, rows_over: int = 5, k: int = 20, exact_rate
     """Top ``k`` (destination port, protocol) pairs by connections, with attacks and categories."""
     rate = exact_percent if exact_rates else truncated_percent
     return (
-        flows.groupBy("dsport", "proto")
+        flows.groupBy("dsport", "proto", "attack_cat")
+        .agg(F.count(F.lit(1)).alias("n"), _attacks("hits"))
+        .groupBy("dsport", "proto")
         .agg(
-            F.count(F.lit(1)).alias("connection_count"),
-            _attacks("attack_count"),
+            F.sum("n").alias("connection_count"),
+            F.sum("hits").alias("attack_count"),
             distinct_list("attack_cat").alias("attack_types"),
         )
         .where(F.col("connection_count") > rows_over)
