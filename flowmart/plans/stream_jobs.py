@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowmart.sources.store import new_run_dir, read_input, table_path
 from flowmart.streaming.jobs import ingest_flow_stream, stream_hourly_attack_windows, stream_stock_levels
+from flowmart.streaming.ledger import stream_stock_ledger
 
 
 def flow_stream_ingest_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -24,12 +25,11 @@ def flow_stream_ingest_job(spark: SparkSession, tables_dir: str, root: str | Non
 
 
 def hourly_attack_windows_stream_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Stream raw flows into the cleaned table, then stream that table into hourly window counts."""
+    """Stream raw flows, cleaned on the way, into hourly window counts."""
     root = root or new_run_dir(spark, "hourly-windows")
-    cleaned = table_path(root, "network_ids", "network_traffic")
-    ingest_flow_stream(spark, f"{tables_dir.rstrip('/')}/flows.parquet", cleaned, f"{root}/_checkpoints/ingest")
     target = table_path(root, "network_ids", "hourly_attack_windows")
-    stream_hourly_attack_windows(spark, cleaned, target, f"{root}/_checkpoints/windows")
+    source = f"{tables_dir.rstrip('/')}/flows.parquet"
+    stream_hourly_attack_windows(spark, source, target, f"{root}/_checkpoints/windows", raw=True)
     return spark.read.parquet(target)
 
 
@@ -45,3 +45,15 @@ def stock_stream_apply_job(spark: SparkSession, tables_dir: str, root: str | Non
         f"{root}/_checkpoints/stock",
     )
     return spark.read.parquet(target)
+
+
+def stock_ledger_stream_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the warehouse's stock feed into a ledger of accepted and rejected moves and return it."""
+    root = root or new_run_dir(spark, "ledger-stream")
+    return stream_stock_ledger(
+        spark,
+        read_input(spark, tables_dir, "catalog"),
+        f"{tables_dir.rstrip('/')}/stock_feed.parquet",
+        table_path(root, "products", "stock_ledger"),
+        f"{root}/_checkpoints/ledger",
+    )

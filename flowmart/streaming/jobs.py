@@ -94,14 +94,17 @@ def _overwrite(target: str):
 
 def stream_hourly_attack_windows(
     spark: SparkSession,
-    cleaned_source: str,
+    source: str,
     target: str,
     checkpoint: str,
     trigger: dict | None = None,
     files_per_batch: int | None = None,
+    raw: bool = False,
 ) -> None:
-    """Keep the hourly window table at ``target`` up to date from a stream of cleaned flow files."""
-    flows = _source(spark, CLEANED_FLOW_SCHEMA, cleaned_source, "parquet", files_per_batch)
+    """Keep the hourly window table at ``target`` up to date from a stream of flow files, cleaned or ``raw``."""
+    flows = _source(spark, RAW_FLOW_SCHEMA if raw else CLEANED_FLOW_SCHEMA, source, "parquet", files_per_batch)
+    if raw:
+        flows = clean_flows(null_missing_tokens(flows))
     query = (
         hourly_attack_windows(flows)
         .writeStream.outputMode("complete")

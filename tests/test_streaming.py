@@ -15,6 +15,7 @@ from flowmart.streaming.jobs import (
     stream_hourly_attack_windows,
     stream_stock_levels,
 )
+from flowmart.streaming.ledger import stream_stock_ledger
 
 
 def split_into_arrivals(spark, df, folder, parts):
@@ -112,3 +113,33 @@ def test_stream_jobs_read_folders_of_files_once(spark, scratch):
         expected = sorted(map(str, job(spark, tables_dir("sf0.001")).collect()))
         for _ in range(2):  # a second run finds nothing new
             assert sorted(map(str, job(spark, folder, f"{scratch}/{name}").collect())) == expected
+
+
+def test_stock_ledger_stream_matches_the_ledger_after_each_delivery(spark, scratch):
+    folder = tables_dir("odd")
+    catalog = spark.read.parquet(os.path.join(folder, "catalog.parquet"))
+    feed = spark.read.parquet(os.path.join(folder, "stock_feed.parquet"))
+    last = feed.agg(F.max("delivery")).first()[0]
+    inbox, target, ckpt = (os.path.join(scratch, n) for n in ("feed", "ledger", "ckpt"))
+    feed.where(F.col("delivery") < last).coalesce(1).write.parquet(inbox)
+    stream_stock_ledger(spark, catalog, inbox, target, ckpt)
+    feed.where(F.col("delivery") == last).coalesce(1).write.mode("append").parquet(inbox)
+    stream_stock_ledger(spark, catalog, inbox, target, ckpt)  # a restart brings the last delivery
+    got = stream_stock_ledger(spark, catalog, inbox, target, ckpt).collect()  # nothing new
+
+    starts = {r.id: r.stock_quantity for r in catalog.collect()}
+    moves = {r.move_id: r for r in feed.collect() if r.product_id in starts}
+
+    def ledger(delivery):
+        stock, out = dict(starts), {}
+        for m in sorted((m for m in moves.values() if m.delivery <= delivery), key=lambda m: (m.moved_at, m.move_id)):
+            before = stock[m.product_id]
+            ok = before is None or before + m.delta >= 0
+            if ok and before is not None:
+                stock[m.product_id] = before + m.delta
+            out[m.move_id] = (ok, stock[m.product_id])
+        return out
+
+    after = {d: ledger(d) for d in range(1, last + 1)}
+    expected = [(i, m.product_id, m.delta, *after[last][i], after[m.delivery][i][0]) for i, m in moves.items()]
+    same_rows(got, expected)
