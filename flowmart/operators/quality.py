@@ -172,7 +172,7 @@ def type_violations(tables: dict[str, DataFrame], specs=SHOP_SPECS) -> DataFrame
     return reduce(DataFrame.unionByName, parts)
 
 
-def _row_level_labels(spec: TableSpec) -> list[Column]:
+def row_level_labels(spec: TableSpec) -> list[Column]:
     """Per row, one (check, detail) struct for each broken row-level rule, NULL otherwise."""
 
     def label(condition: Column, check: str, detail: str) -> Column:
@@ -195,7 +195,7 @@ def quality_audit(tables: dict[str, DataFrame], specs=SHOP_SPECS) -> DataFrame:
     """
     frames = []
     for name, df in tables.items():
-        labels = _row_level_labels(specs[name])
+        labels = row_level_labels(specs[name])
         if labels:
             hits = F.filter(F.array(*labels), lambda x: x.isNotNull())
             frames.append(
