@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,28 +27,38 @@ from flowmart.sources.store import read_input
 VOCABULARY = "byte_bpe_50k"
 WINDOW_TOKENS = 1024
 END_ID = 0
+# Documents that a task encodes before it hands their ids on; keeps very long ones from piling up in memory.
+ROWS_AT_ONCE = 128
 
 # How byte-level BPE splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def load_tokenizer(vocabulary: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(f"{vocabulary}.json")
+
+
 class TextEncoder:
     """Token ids as little-endian 32-bit bytes, the same as the tokenizer file ``<name>.json`` gives.
 
     Plain text is encoded from the vocabulary's rank file ``<name>.tiktoken``,
-    which is several times faster; a text that holds the string of a special
-    token goes to the tokenizer itself.
+    which is several times faster; a text that holds the string of a ``special``
+    token goes to the tokenizer itself, which is loaded only then.
     """
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, special: tuple[str, ...]):
         import tiktoken
-        from tokenizers import Tokenizer
 
         with open(f"{vocabulary}.tiktoken", "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.tokenizer = Tokenizer.from_file(f"{vocabulary}.json")
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.vocabulary, self.special = vocabulary, special
+
+    @cached_property
+    def tokenizer(self):
+        return load_tokenizer(self.vocabulary)
 
     def encode(self, text: str) -> bytes:
         if any(token in text for token in self.special):
@@ -59,8 +69,8 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def text_encoder(vocabulary: str) -> TextEncoder:
-    return TextEncoder(vocabulary)
+def text_encoder(vocabulary: str, special: tuple[str, ...]) -> TextEncoder:
+    return TextEncoder(vocabulary, special)
 
 
 def tokenize(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame:
@@ -72,13 +82,14 @@ def tokenize(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFram
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     end = end_id.to_bytes(4, "little")
+    special = tuple(t.content for t in load_tokenizer(vocabulary).get_added_tokens_decoder().values())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(vocabulary)
+        encoder = text_encoder(vocabulary, special)
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                piece = batch.slice(at, 1024)
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                piece = batch.slice(at, ROWS_AT_ONCE)
                 ids = [encoder.encode(t or "") + end for t in piece.column(1).to_pylist()]
                 counts = [len(b) // 4 for b in ids]
                 starts = []
