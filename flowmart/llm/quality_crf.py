@@ -189,7 +189,7 @@ def quality_score(model: QualityModel | None, text: Column) -> Column:
     def score(texts: pd.Series) -> pd.Series:
         if model is None:
             return pd.Series(1.0, index=texts.index)
-        parts = [model.score(texts.iloc[at : at + 512].tolist()) for at in range(0, len(texts), 512)]
+        parts = [model.score(texts.iloc[at : at + 128].tolist()) for at in range(0, len(texts), 128)]
         return pd.Series(np.concatenate(parts) if parts else np.zeros(0))
 
     return score.asNondeterministic()(text)
