@@ -25,18 +25,30 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of every group of near-duplicates."""
-    found = jaccard_join.similar_documents(docs)
-    surplus = found.where("doc_id <> component_id").select(F.col("doc_id"))
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    """One document, that with the smallest id, of every group of near-duplicates.
+
+    Rows that repeat both id and text stay once. Rows without an id all stay, as
+    nothing tells them from each other.
+    """
+    found = stored_once(jaccard_join.similar_documents(docs), "near-duplicates")
+    surplus = found.where("doc_id <> component_id").select("doc_id")
+    # Stored, so that its size is known: ids rarely repeat, and the second read of the documents then needs no shuffle.
+    repeated = stored_once(
+        found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids"
+    )
+    single = docs.join(surplus.union(repeated), "doc_id", "left_anti").select(*docs.columns)
+    once = docs.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return single.unionByName(once)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with a mark in place of every secret and ``n_chars`` counted anew where there was one."""
-    scanned = secret_scan.scan_secrets(docs).withColumn("__found", F.size("findings") > 0)
-    clean = secret_scan.redact(scanned)
-    chars = F.when(F.col("__found"), F.length("text").cast("bigint")).otherwise(F.col("n_chars"))
-    return clean.withColumn("n_chars", chars).select(*docs.columns)
+    # The other columns travel as one, so none can clash with those that scanning adds.
+    others = [c for c in docs.columns if c not in ("text", "n_chars")]
+    scanned = secret_scan.scan_secrets(docs.select("text", "n_chars", F.struct(*others).alias("others")))
+    clean = secret_scan.redact(scanned.withColumn("found", F.size("findings") > 0))
+    chars = F.when(F.col("found"), F.length("text").cast("bigint")).otherwise(F.col("n_chars"))
+    return clean.withColumn("n_chars", chars).select("text", "n_chars", "others.*").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
