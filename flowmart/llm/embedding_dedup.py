@@ -3,9 +3,10 @@
 Unit vectors are filed under their nearest coarse centre, and what is left
 after subtracting it is coded piece by piece with small codebooks. A vector is
 compared with every cell whose border is near enough for a neighbour to lie
-behind it. Inside a cell, tables of partial products give approximate cosines;
-those that could reach the threshold given the code's known error are computed
-exactly from the original vectors.
+behind it. Inside a cell, tables of partial products give approximate cosines
+of wide vectors; those that could reach the threshold given the code's known
+error are computed exactly from the original vectors. Narrow vectors are
+compared exactly at once, which takes less time than the tables.
 """
 
 from __future__ import annotations
@@ -23,14 +24,14 @@ from flowmart.llm.storage import stored_once
 from flowmart.sources.store import read_input
 
 COSINE = 0.95
-CELLS = 256
+# Each vector goes to every cell that may hold a partner, so small tables have few cells.
+LEAST_CELLS, MOST_CELLS = 32, 256
 PIECES = 8
 CODES = 32
 SAMPLE = 4096
-BLOCK = 2048
-# A neighbour lies off in a direction of its own, so along the one direction that crosses a border its offset is
-# the distance over the root of the width, times a normal variable: this many deviations miss one pair in 700.
-DEVIATIONS = 3.0
+BLOCK = 8192
+# Up to this width a matrix product is faster than table lookups.
+NARROW = 1024
 
 
 def parsed_vectors(column: pa.Array) -> list[np.ndarray | None]:
@@ -73,7 +74,7 @@ def _centres(x: np.ndarray, count: int, steps: int = 12) -> np.ndarray:
 class Quantiser:
     """Coarse centres and the codebooks of the residuals' pieces."""
 
-    def __init__(self, sample: np.ndarray, cells: int = CELLS, pieces: int = PIECES, codes: int = CODES):
+    def __init__(self, sample: np.ndarray, cells: int = MOST_CELLS, pieces: int = PIECES, codes: int = CODES):
         self.width = sample.shape[1]
         self.cells = _centres(sample, cells)
         left = sample - self.cells[_nearest(sample, self.cells)]
@@ -89,11 +90,14 @@ class Quantiser:
         return cell, codes.astype(np.uint8), np.linalg.norm(left - coded, axis=1)
 
     def probes(self, x: np.ndarray, cell: np.ndarray, radius: float) -> list[np.ndarray]:
-        """The cells that may hold a vector within ``radius`` of each row, its own included."""
-        reach = radius * min(1.0, DEVIATIONS / np.sqrt(self.width))
+        """All cells that can hold a vector within ``radius`` of each row, its own included.
+
+        The difference of a point's squared distances to two centres changes by at most twice the centres' distance
+        times the way that the point moves, and a vector in the other cell has it at zero or below.
+        """
         far = (self.cells**2).sum(axis=1) - 2.0 * x @ self.cells.T
         apart = np.linalg.norm(self.cells[:, None] - self.cells[None], axis=2)[cell]
-        near = far - far[np.arange(len(x)), cell][:, None] <= 2.0 * reach * apart + 1e-9
+        near = far - far[np.arange(len(x)), cell][:, None] <= 2.0 * radius * apart + 1e-9
         return [np.flatnonzero(row) for row in near]
 
     def products(self, x: np.ndarray, cell: int, codes: np.ndarray) -> np.ndarray:
@@ -115,7 +119,7 @@ def fit_quantiser(vectors: DataFrame, sample: int = SAMPLE) -> Quantiser | None:
     widths = [len(v) for v in found]
     width = max(set(widths), key=lambda w: (widths.count(w), w))
     kept = unit(np.array([v for v in found if len(v) == width]))
-    return Quantiser(kept[np.lexsort(kept.T)])
+    return Quantiser(kept[np.lexsort(kept.T)], min(MOST_CELLS, max(LEAST_CELLS, total // BLOCK)))
 
 
 def _encoded(vectors: DataFrame, model: Quantiser, radius: float) -> DataFrame:
@@ -143,6 +147,7 @@ def _encoded(vectors: DataFrame, model: Quantiser, radius: float) -> DataFrame:
 
 def _linked(model: Quantiser, cosine: float, stored: str):
     """Links between the two sides of one block: how many each right row has, and edges that connect the linked rows."""
+    wide = model.width > NARROW
 
     def work(group: pa.Table) -> pa.RecordBatch | None:
         ids = group["vec_id"].to_numpy()
@@ -153,17 +158,19 @@ def _linked(model: Quantiser, cosine: float, stored: str):
         x = unit(np.frombuffer(b"".join(group["vector"].to_pylist()), stored).reshape(len(ids), -1).astype(np.float64))
         codes = np.frombuffer(b"".join(c for c, r in zip(group["codes"].to_pylist(), right) if not r), np.uint8).reshape(len(b), -1)
         enough = cosine - group["missed"].to_numpy()[b] - 1e-9
+        members, every = x[b], np.arange(len(b))
         links, label = np.zeros(len(a), np.int64), np.arange(len(ids))
         for at in range(0, len(a), 256):
             rows = a[at : at + 256]
-            maybe = model.products(x[rows], group["cell"][int(b[0])].as_py(), codes) >= enough
-            columns = np.flatnonzero(maybe.any(axis=0))
-            exact = (x[rows] @ x[b[columns]].T >= cosine) & maybe[:, columns] & (ids[rows][:, None] != ids[b[columns]][None])
-            links[at : at + 256] = exact.sum(axis=1)
-            i, j = np.nonzero(exact)
+            columns = every
+            if wide:
+                columns = np.flatnonzero((model.products(x[rows], group["cell"][int(b[0])].as_py(), codes) >= enough).any(axis=0))
+            i, j = np.nonzero(x[rows] @ members[columns].T >= cosine)
+            other = ids[rows[i]] != ids[b[columns[j]]]
+            i, j = i[other], j[other]
+            links[at : at + 256] = np.bincount(i, minlength=len(rows))
             if len(i):
-                every = np.arange(len(ids))
-                label = roots(len(ids), np.concatenate([every, rows[i]]), np.concatenate([label, b[columns[j]]]))
+                label = roots(len(ids), np.concatenate([np.arange(len(ids)), rows[i]]), np.concatenate([label, b[columns[j]]]))
         some = links > 0
         joined = np.flatnonzero(label != np.arange(len(ids)))
         return pa.RecordBatch.from_arrays(

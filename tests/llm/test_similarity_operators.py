@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from flowmart.llm import embedding_dedup, jaccard_join, neighbours
 from flowmart.llm.components import component_roots
@@ -88,20 +89,32 @@ def made_vectors(spark, count=600):
     return x.astype(np.float32).astype(float), spark.createDataFrame(rows + odd, VECTORS).repartition(3)
 
 
-def test_embedding_groups_match_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("narrow", [0, 1024])
+def test_embedding_groups_match_brute_force(spark, monkeypatch, narrow):
     monkeypatch.setattr(embedding_dedup, "BLOCK", 32)
+    monkeypatch.setattr(embedding_dedup, "NARROW", narrow)
     x, vectors = made_vectors(spark)
     u = x / np.linalg.norm(x, axis=1, keepdims=True)
     near = u @ u.T >= 0.95
     expected = expected_components(range(len(x)), lambda a, b: near[a, b])
     found = {r.vec_id: r for r in embedding_dedup.deduplicate_embeddings(vectors).collect()}
-    assert sum(found[i].n_links for i in range(len(x))) >= 0.99 * (near.sum() - len(x))
-    assert all(found[i].n_links <= near[i].sum() - 1 for i in range(len(x)))
-    assert np.mean([found[i].component_id == expected[i] for i in range(len(x))]) >= 0.99
+    assert all(found[i].n_links == near[i].sum() - 1 for i in range(len(x)))
+    assert all(found[i].component_id == expected[i] for i in range(len(x)))
     assert all(found[i].n_links == 0 and found[i].kept and found[i].component_id == i for i in range(900, 907))
     assert embedding_dedup.deduplicate_embeddings(vectors.limit(0)).count() == 0
 
 
+def test_embedding_links_across_cells_are_complete(spark):
+    """Made-up copies that differ along two directions only, so that many lie straight across a cell's border."""
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(1500, 64)) * np.where(np.arange(64) < 2, 8.0, 0.5)
+    x = x.astype(np.float32)
+    u = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, v.tolist(), None) for i, v in enumerate(x)], VECTORS)
+    found = {r.vec_id: r.n_links for r in embedding_dedup.deduplicate_embeddings(vectors).collect()}
+    assert [found[i] for i in range(len(x))] == ((u @ u.T >= 0.95).sum(axis=1) - 1).tolist()
+
+
 def test_neighbour_recall_and_ranks(spark):
     x, vectors = made_vectors(spark)
     found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=10).collect()
