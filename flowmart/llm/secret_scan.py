@@ -46,6 +46,16 @@ class Rule:
                 yield m.start(), m.end()
 
 
+# From the first line of a private key to its last; without that, to where lines of base64 end. Line breaks may be
+# written as escapes, as in JSON, or have become spaces.
+PRIVATE_KEY = r"""(?x)
+    -----BEGIN\x20([A-Z\x20]{0,20})PRIVATE\x20KEY-----
+    (?: (?:(?!-----BEGIN\x20)[\s\S])*?-----END\x20\1PRIVATE\x20KEY-----
+      | (?:(?:\s|\\[nr])*+(?:Proc-Type|DEK-Info):\x20?[\w,-]++)*+
+        (?: (?:\s|\\[nr])*+[A-Za-z0-9+/=]{24,}+
+          | (?:\r?\n|(?:\\r)?\\n)[\x20\t]*+[A-Za-z0-9+/=]++(?=[\x20\t]*+(?:[\r\n"']|\\[nr]|\Z)) )*+
+    )"""
+
 BASE_RULES = (
     Rule(
         "assign",
@@ -57,7 +67,7 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{32,}"),
 )
 EXTRA_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", needles=("private key-----",)),
+    Rule("private_key", PRIVATE_KEY, needles=("private key-----",), version=2),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", needles=("eyj",)),
 )
 RULES = BASE_RULES + EXTRA_RULES
