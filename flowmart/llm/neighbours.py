@@ -63,7 +63,7 @@ def _padded(x: np.ndarray, extra: np.ndarray | None) -> np.ndarray:
 
 
 def _hashed(vectors: DataFrame, width: int, longest: dict[int, float], even: bool, tables: int, probes: int, queries: bool) -> DataFrame:
-    """Every usable vector with its buckets: one per table, or ``probes`` per table and level for a query."""
+    """Every usable vector with its buckets: one per table, or ``probes`` or more per table and level for a query."""
     stored = stored_type(vectors)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,11 +83,13 @@ def _hashed(vectors: DataFrame, width: int, longest: dict[int, float], even: boo
                     x, extra = x / full[:, None], np.sqrt(np.maximum(0.0, 1.0 - (norms / full) ** 2))
                 x = _padded(x, None if even else extra)
                 count = 2 * x.shape[1]
+                # Where the extra coordinate doubles the buckets, a query looks into twice as many.
+                looks = min(count, probes * x.shape[1] // (1 << (width - 1).bit_length()))
                 buckets = []
                 for table in range(tables):
                     along = signed_axes(x, table)
                     if queries:
-                        best = np.argpartition(-along, min(probes, count) - 1, axis=1)[:, : min(probes, count)]
+                        best = np.argpartition(-along, looks - 1, axis=1)[:, :looks]
                         buckets += [best + count * (table + tables * v) for v in longest]
                     else:
                         buckets.append((along.argmax(axis=1) + count * (table + tables * level))[:, None])

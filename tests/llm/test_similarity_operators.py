@@ -130,3 +130,17 @@ def test_neighbour_recall_and_ranks(spark):
         hits += len(set(best.tolist()) & {r.vec_id for r in mine})
     assert hits >= 0.9 * 10 * len(range(0, len(x), 20))
     assert neighbours.nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_neighbour_recall_with_unequal_lengths(spark):
+    """The extra coordinate takes 64 entries past a power of two."""
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(500, 64))
+    x *= np.exp(0.3 * rng.uniform(-1, 1, (500, 1))) / np.linalg.norm(x, axis=1, keepdims=True)
+    x = x.astype(np.float32).astype(float)
+    vectors = spark.createDataFrame([(i, v.tolist(), None) for i, v in enumerate(x)], VECTORS)
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0")).collect()}
+    score = x @ x.T
+    np.fill_diagonal(score, -np.inf)
+    best = {(q, int(i)) for q in range(0, 500, 20) for i in np.argsort(-score[q])[:20]}
+    assert len(found & best) >= 0.9 * len(best)
