@@ -1,6 +1,6 @@
 """Mixing sources to target weights by hash thresholds, without sorting documents.
 
-Every document has a fixed pseudo-random position from its id. Words are
+Every document has a fixed pseudo-random position from its id and text. Words are
 summed per source and position bucket; the bucket in which a source's budget
 runs out is the only one refined, by the next bits of the position. What
 remains is one threshold per source, so taking documents is a filter. A larger
@@ -25,9 +25,9 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
-def position(doc_id: Column) -> Column:
+def position(doc_id: Column, text: Column) -> Column:
     """A document's place in its source's fixed random order, as COARSE_BITS + FINE_BITS bits."""
-    return F.shiftrightunsigned(F.xxhash64(doc_id.cast("string"), F.lit("mixing")), 64 - COARSE_BITS - FINE_BITS)
+    return F.shiftrightunsigned(F.xxhash64(doc_id.cast("string"), text, F.lit("mixing")), 64 - COARSE_BITS - FINE_BITS)
 
 
 def source_targets(sizes: DataFrame, weights: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -112,7 +112,7 @@ def cyclic_weights(sources: DataFrame, cycle: int = 3) -> DataFrame:
 def measure(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``source``, ``size`` in words and ``position`` of every document, stored for the later passes."""
     return stored_once(
-        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), position(F.col("doc_id")).alias("position")),
+        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), position(F.col("doc_id"), F.col("text")).alias("position")),
         "mixing-sizes",
     )
 
@@ -123,11 +123,11 @@ def mix_documents(docs: DataFrame, weights: DataFrame | None = None, max_repeats
     ``weights`` has ``source`` and ``weight``; by default sources weigh 1, 2, 3,
     repeating. NULL is a source of its own, a source without a weight gives
     nothing, and a NULL or empty text has no words and goes with its position.
-    Rows that repeat an id share its position and are taken together.
+    Rows that repeat both id and text share a position and are taken together.
     """
     measured = measure(docs)
     plan = mix_plan(measured, cyclic_weights(measured) if weights is None else weights, max_repeats)
-    keyed = docs.select(F.struct("*").alias("doc"), "source", position(F.col("doc_id")).alias("position"))
+    keyed = docs.select(F.struct("*").alias("doc"), "source", position(F.col("doc_id"), F.col("text")).alias("position"))
     taken = with_copies(keyed, plan).where("copies > 0")
     return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
