@@ -9,7 +9,8 @@ in all these ranges are then scored exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -118,28 +119,38 @@ class CoordinateLists:
         return np.sort(found)
 
     def scores(self, rows: np.ndarray, anchor: np.ndarray) -> np.ndarray:
-        # Summed in one fixed order, so that a pair scores the same in every block.
+        # Summed in one fixed order, so that a pair scores the same in every block. Many rows are scored where they lie.
+        if 4 * len(rows) > len(self.x):
+            return np.einsum("ik,k->i", self.x, anchor, optimize=False)[rows]
         return np.einsum("ik,k->i", self.x[rows], anchor, optimize=False)
 
 
-def _best(lists: CoordinateLists, anchor: np.ndarray, usable: np.ndarray, k: int, least: float, fits) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` usable vectors with the highest scores that ``fits`` accepts, and these scores; the first ones of equal scores.
+ScoreWindow = tuple[float, Callable[[np.ndarray], np.ndarray]]
 
-    ``fits`` accepts no score below ``least``.
+
+def _best(lists: CoordinateLists, anchor: np.ndarray, usable: np.ndarray, k: int, windows: list[ScoreWindow]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each window of scores the ``k`` usable vectors with the highest ones in it, and these; of equal scores the first.
+
+    A window is its least score and a test of scores. All windows share one search, for the least score that any
+    needs once the vectors at the end of a coordinate's list have shown which scores are within reach.
     """
 
-    def ranked(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def scored(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rows = rows[usable[rows]]
-        scores = lists.scores(rows, anchor)
-        fine = fits(scores)
-        rows, scores = rows[fine], scores[fine]
-        order = np.lexsort((rows, -scores))[:k]
-        return rows[order], scores[order]
-
-    rows, scores = ranked(lists.first(anchor, 8 * k))
-    if len(rows) == k:
-        least = max(least, float(scores[-1]))
-    return ranked(lists.reaching(anchor, least))
+        return rows, lists.scores(rows, anchor)
+
+    _, seen = scored(lists.first(anchor, 32 * k))
+    needed = []
+    for least, fits in windows:
+        inside = seen[fits(seen)]
+        needed.append(max(least, float(np.partition(inside, -k)[-k])) if len(inside) >= k else least)
+    rows, scores = scored(lists.reaching(anchor, min(needed, default=np.inf)))
+    out = []
+    for (_, fits), least in zip(windows, needed):
+        fine = np.flatnonzero(fits(scores) & (scores >= least))
+        order = fine[np.lexsort((rows[fine], -scores[fine]))[:k]]
+        out.append((rows[order], scores[order]))
+    return out
 
 
 def _members(group: pa.Table) -> tuple[np.ndarray, np.ndarray, CoordinateLists] | None:
@@ -166,7 +177,7 @@ def _nearest_alike(k: int):
         ids, _, lists = found
         out = []
         for a in anchors:
-            rows, scores = _best(lists, np.frombuffer(a["vector"]), ids != a["vec_id"], k, -np.inf, np.isfinite)
+            [(rows, scores)] = _best(lists, np.frombuffer(a["vector"]), ids != a["vec_id"], k, [(-np.inf, np.isfinite)])
             out += [{"vec_id": a["vec_id"], "label": a["label"], "vector": a["vector"], "positive_id": i, "score": s}
                     for i, s in zip(ids[rows].tolist(), scores.tolist())]
         return pa.RecordBatch.from_pylist(out, _ALIKE) if out else None
@@ -174,6 +185,11 @@ def _nearest_alike(k: int):
     return work
 
 
+def _hard(positive: float, least: int, most: int, scores: np.ndarray) -> np.ndarray:
+    """Which scores lie from ``least`` to ``most`` percent of the positive's."""
+    return (100 * scores >= least * positive) & (100 * scores <= most * positive)
+
+
 def _nearest_unlike(k: int, least: int, most: int):
     """For each anchor of a block and each of its positives the ``k`` best rows there of other labels."""
 
@@ -185,12 +201,9 @@ def _nearest_unlike(k: int, least: int, most: int):
         out = []
         for a in anchors:
             anchor, usable = np.frombuffer(a["vector"]), (ids != a["vec_id"]) & (labels != a["label"])
-            for p in a["positives"]:
-                best = p["score"]
-                rows, scores = _best(
-                    lists, anchor, usable, k, least * best / 100, lambda s: (100 * s >= least * best) & (100 * s <= most * best)
-                )
-                out += [{"anchor_id": a["vec_id"], "positive_id": p["positive_id"], "negative_id": i, "positive_score": best, "negative_score": s}
+            windows = [(least * p["score"] / 100, partial(_hard, p["score"], least, most)) for p in a["positives"]]
+            for p, (rows, scores) in zip(a["positives"], _best(lists, anchor, usable, k, windows)):
+                out += [{"anchor_id": a["vec_id"], "positive_id": p["positive_id"], "negative_id": i, "positive_score": p["score"], "negative_score": s}
                         for i, s in zip(ids[rows].tolist(), scores.tolist())]
         return pa.RecordBatch.from_pylist(out, _UNLIKE) if out else None
 
