@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from flowmart.operators import changes
 from flowmart.plans import flow_reports, shop_jobs, shop_reports
 from flowmart.plans.flow_jobs import raw_flows, store_cleaned_flows
-from flowmart.sources.shop import SHOP_SPECS, STORED_NAMES
+from flowmart.sources.shop import SHOP_SPECS
 from flowmart.sources.store import new_run_dir, read_input, table_path, write_table
 
 
@@ -76,11 +76,7 @@ def run_shop_script(
         stored[step] = table_path(root, namespace, table)
         return write_table(df, stored[step])
 
-    base = f"{root}/initial"
-    shop_jobs.setup_shop_tables({name: inputs[name] for name in SHOP_SPECS}, base)
-    tables = {
-        name: spark.read.parquet(table_path(base, SHOP_SPECS[name].namespace, STORED_NAMES[name])) for name in SHOP_SPECS
-    }
+    tables = shop_jobs.open_shop_tables({name: inputs[name] for name in SHOP_SPECS}, f"{root}/initial")
     accounts = keep(
         "accounts_after_signups",
         "customers",
@@ -99,9 +95,8 @@ def run_shop_script(
         placement_root,
     )
     keep("placement_outcome", "sales", "placement_outcome", outcome)
-    orders = spark.read.parquet(table_path(placement_root, "sales", "orders"))
-    items = spark.read.parquet(table_path(placement_root, "sales", "order_items"))
-    catalog = spark.read.parquet(table_path(placement_root, "products", "catalog"))
+    placed = shop_jobs.stored_shop_tables(spark, placement_root)
+    orders, items, catalog = placed["shop_orders"], placed["order_items"], placed["catalog"]
     catalog = keep(
         "catalog_after_stock_moves",
         "products",
@@ -113,7 +108,7 @@ def run_shop_script(
         "catalog_after_take_one",
         "products",
         "catalog_3",
-        changes.update_where(catalog, F.col("id") == 1, {"stock_quantity": F.col("stock_quantity") - 1}),
+        changes.adjust_stock(catalog, spark.range(1).select(F.lit(1).alias("product_id"), F.lit(-1).alias("net"))),
     )
     reports = {
         "top_customers": shop_reports.top_customers(accounts, orders),

@@ -64,3 +64,11 @@ GROUP BY p.id
 """
 
 PRODUCT_LOOKUP_BY_NAME_SQL = "SELECT id, name FROM catalog WHERE name = (SELECT name FROM catalog ORDER BY id LIMIT 1)"
+
+INSERT_ITEMS_IF_ABSENT_SQL = """
+SELECT order_id, product_id, quantity, price FROM order_items
+UNION ALL
+(SELECT order_id, product_id, quantity, price FROM added_items a
+ WHERE NOT EXISTS (SELECT 1 FROM order_items i WHERE lower(i.order_id) = lower(a.order_id) AND i.product_id = a.product_id)
+ QUALIFY row_number() OVER (PARTITION BY lower(order_id), product_id ORDER BY line_no) = 1)
+"""

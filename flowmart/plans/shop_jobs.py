@@ -2,17 +2,19 @@
 
 Every job takes ``(spark, tables_dir)`` and returns a DataFrame. Jobs that
 change tables work on a fresh run folder: the input tables are stored there
-first, inserts then append only their new rows, the small catalog is
-replaced, and what was stored is returned, so generated values (ids, times)
-read the same every time. The building blocks they call take DataFrames and
-the folder holding the live tables.
+first, inserts then add only their new rows, the small catalog is replaced,
+and what was stored is returned, so generated values (ids, times) read the same
+every time. The building blocks they call take DataFrames and the folder
+holding the live tables. Each change is published as a whole
+(:mod:`flowmart.sources.releases`), however many tables it concerns.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,16 +23,9 @@ from flowmart.operators import changes, quality
 from flowmart.operators import orders as orders_ops
 from flowmart.operators.ledger import stock_ledger
 from flowmart.plans import shop_reports as reports
+from flowmart.sources.releases import current_parts, publish, read_parts, register_tables, released_tables, store_part
 from flowmart.sources.shop import SHOP_SPECS, STORED_NAMES, read_shop_tables
-from flowmart.sources.store import (
-    append_rows,
-    create_if_absent,
-    new_run_dir,
-    read_input,
-    replace_table,
-    table_path,
-    write_table,
-)
+from flowmart.sources.store import new_run_dir, read_input, table_path, write_table
 
 
 def _now_utc() -> dt.datetime:
@@ -173,28 +168,46 @@ def merge_signups(accounts: DataFrame, signups: DataFrame, now: dt.datetime) ->
     return accounts.unionByName(new_account_rows(accounts, signups, now))
 
 
-def shop_table_locations(root: str) -> dict[str, str]:
-    """Where each shop table is stored under ``root``."""
-    return {name: table_path(root, SHOP_SPECS[name].namespace, STORED_NAMES[name]) for name in SHOP_SPECS}
+def full_name(name: str) -> str:
+    """Namespace and stored name of a shop table."""
+    return f"{SHOP_SPECS[name].namespace}.{STORED_NAMES[name]}"
+
+
+def create_absent_tables(tables: dict[str, DataFrame], root: str) -> None:
+    """Create those of ``tables`` that ``root`` doesn't have yet, all at once, and leave the others as they are."""
+    spark = next(iter(tables.values())).sparkSession
+    present = current_parts(spark, root)[1]
+    absent = {full_name(name): df for name, df in tables.items() if full_name(name) not in present}
+    if absent:
+        publish(spark, root, replaced={table: store_part(df, root, table) for table, df in absent.items()})
+
+
+def stored_shop_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The shop tables under ``root`` as last published."""
+    released = released_tables(spark, root)
+    return {name: released[full_name(name)] for name in SHOP_SPECS if full_name(name) in released}
 
 
 def open_shop_tables(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
     """Store the given tables under ``root`` where none is stored yet, and read them from there."""
-    spark = next(iter(tables.values())).sparkSession
-    paths = shop_table_locations(root)
-    for name, df in tables.items():
-        create_if_absent(df, paths[name])
-    return {name: spark.read.parquet(paths[name]) for name in tables}
+    create_absent_tables(tables, root)
+    stored = stored_shop_tables(next(iter(tables.values())).sparkSession, root)
+    return {name: stored[name] for name in tables}
+
+
+def _add_rows(name: str, rows: DataFrame, root: str) -> DataFrame:
+    """Add ``rows`` to a stored shop table without rewriting it, and return the whole table."""
+    spark = rows.sparkSession
+    publish(spark, root, added={full_name(name): store_part(rows, root, full_name(name))})
+    return stored_shop_tables(spark, root)[name]
 
 
 def account_signup_merge_job(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
-    """Append the signups with new emails to the accounts table and return the whole table."""
+    """Add the signups with new emails to the accounts table and return the whole table."""
     root = new_run_dir(spark, "signup-merge")
     accounts = open_shop_tables({"accounts": read_input(spark, tables_dir, "accounts")}, root)["accounts"]
     rows = new_account_rows(accounts, read_input(spark, tables_dir, "signups"), now or _now_utc())
-    path = shop_table_locations(root)["accounts"]
-    append_rows(rows, path)
-    return spark.read.parquet(path)
+    return _add_rows("accounts", rows, root)
 
 
 def soft_delete_accounts_job(spark: SparkSession, tables_dir: str, ids=(1,)) -> DataFrame:
@@ -279,25 +292,22 @@ def delete_products_cascade_job(spark: SparkSession, tables_dir: str, product_id
 
 
 def setup_shop_tables(tables: dict[str, DataFrame], root: str) -> DataFrame:
-    """Create each shop table under ``root/<namespace>/<name>`` unless it exists; report stored row counts.
+    """Create each shop table under ``root`` unless it exists; report stored row counts.
 
-    An existing table is left untouched (write mode ``ignore``).
+    A table exists once it is published, so a run that was stopped halfway is
+    completed by the next one. Tables that exist are left untouched.
     """
-    spark = next(iter(tables.values())).sparkSession
-    rows = []
-    for name, df in tables.items():
-        path = table_path(root, SHOP_SPECS[name].namespace, STORED_NAMES[name])
-        df.write.mode("ignore").parquet(path)
-        rows.append(spark.read.parquet(path).select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    stored = open_shop_tables(tables, root)
+    counts = [df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for name, df in stored.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def shop_table_setup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the five shop tables and make them known to SQL as ``products.catalog``, ``sales.orders`` and so on."""
     root = new_run_dir(spark, "shop-setup")
-    return setup_shop_tables(_all_shop(spark, tables_dir), root)
+    report = setup_shop_tables(_all_shop(spark, tables_dir), root)
+    register_tables(spark, root)
+    return report
 
 
 # Placing orders -------------------------------------------------------------
@@ -307,27 +317,26 @@ def _now_aware() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def _batch_dir(root: str, kind: str) -> str:
-    # Each placed batch keeps its own record of what was inserted.
-    return f"{root}/sales/{kind}/{uuid.uuid4().hex}"
+def _store_new_orders(inserted: DataFrame, orders: DataFrame, root: str) -> tuple[str, DataFrame]:
+    """Store ``inserted`` rows as a part of the orders table, which fixes generated ids; the part and its rows."""
+    spark, table = inserted.sparkSession, full_name("shop_orders")
+    part = store_part(inserted.withColumnRenamed("order_id", "id"), root, table)
+    rows = read_parts(spark, root, [part]).withColumnRenamed("id", "order_id")
+    quality.enforce(orders_ops.id_clashes(rows, orders), "generated id clashes")
+    return part, rows
 
 
 def insert_returning_orders(
     tables: dict[str, DataFrame], batch: DataFrame, now: dt.datetime, root: str
 ) -> DataFrame:
-    """Append the batch orders that arrive without an id, with generated ids; return the stored rows.
+    """Add the batch orders that arrive without an id, with generated ids; return the stored rows.
 
-    Only the new rows are written: appended to the orders table under ``root``.
+    Only the new rows are written: they are added to the orders table under ``root``.
     """
-    inserted = write_table(
-        orders_ops.new_orders_without_ids(tables["shop_orders"], tables["accounts"], batch, now),
-        _batch_dir(root, "inserted_orders"),
-    )
-    quality.enforce(orders_ops.id_clashes(inserted, tables["shop_orders"]), "generated id clashes")
-    paths = shop_table_locations(root)
-    create_if_absent(tables["shop_orders"], paths["shop_orders"])
-    append_rows(inserted.select(F.col("order_id").alias("id"), "customer_id", "order_date", "total_amount"),
-                paths["shop_orders"])
+    new = orders_ops.new_orders_without_ids(tables["shop_orders"], tables["accounts"], batch, now)
+    create_absent_tables({"shop_orders": tables["shop_orders"]}, root)
+    part, inserted = _store_new_orders(new, tables["shop_orders"], root)
+    publish(batch.sparkSession, root, added={full_name("shop_orders"): part})
     return inserted
 
 
@@ -339,71 +348,60 @@ def insert_returning_orders_job(spark: SparkSession, tables_dir: str, now: dt.da
 
 
 def insert_items_if_absent_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the batch lines whose (order, product) pair is new; return the whole order lines table."""
+    """Add the lines whose (order, product) pair is new to the order lines; return the whole table."""
     root = new_run_dir(spark, "insert-items")
-    t = open_shop_tables(_tables(spark, tables_dir, "order_items", "shop_orders", "catalog"), root)
-    kept = orders_ops.items_to_insert(
-        t["order_items"],
-        read_input(spark, tables_dir, "order_batch_items"),
-        t["shop_orders"],
-        read_input(spark, tables_dir, "order_batch"),
-        t["catalog"],
+    t = open_shop_tables(_tables(spark, tables_dir, "order_items"), root) | _tables(spark, tables_dir, "shop_orders", "catalog")
+    added = read_input(spark, tables_dir, "added_items")
+    return _add_rows("order_items", orders_ops.items_to_insert(t["order_items"], added, t["shop_orders"], t["catalog"]), root)
+
+
+def _publish_placement(tables: dict[str, DataFrame], orders_part: str, lines: DataFrame, root: str) -> None:
+    """Add stored new orders and their lines and take the lines' quantities from stock, all in one release."""
+    items, catalog = full_name("order_items"), full_name("catalog")
+    lines_part = store_part(lines, root, items)
+    stored_lines = read_parts(lines.sparkSession, root, [lines_part])
+    catalog_part = store_part(orders_ops.take_stock(tables["catalog"], stored_lines), root, catalog)
+    publish(
+        lines.sparkSession, root, added={full_name("shop_orders"): orders_part, items: lines_part}, replaced={catalog: catalog_part}
     )
-    path = shop_table_locations(root)["order_items"]
-    append_rows(kept, path)
-    return spark.read.parquet(path)
 
 
-def _store_placement(tables: dict[str, DataFrame], orders: DataFrame, lines: DataFrame, root: str) -> None:
-    """Append new orders and lines under ``root`` and replace the catalog with stock taken."""
-    paths = shop_table_locations(root)
-    for name in ("shop_orders", "order_items", "catalog"):
-        create_if_absent(tables[name], paths[name])
-    new_catalog = orders_ops.take_stock(tables["catalog"], lines)
-    append_rows(orders, paths["shop_orders"])
-    append_rows(lines, paths["order_items"])
-    replace_table(new_catalog, paths["catalog"])
+_PLACED_TABLES = ("shop_orders", "order_items", "catalog")
 
 
 def place_order_batch(
     tables: dict[str, DataFrame], batch: DataFrame, batch_items: DataFrame, now: dt.datetime, root: str
 ) -> DataFrame:
-    """Place a whole batch of orders or none: check every rule, then write orders, lines and stock.
+    """Place a whole batch of orders or none: check every rule, then publish orders, lines and stock together.
 
-    ``tables`` are the current shop tables; the ones stored under ``root`` are
-    changed in place: new orders and lines are appended (existing files are
-    not rewritten) and the catalog is replaced with the reduced stock. Returns
-    the stored new orders (``order_id``, ``customer_id``, ``order_date``,
-    ``total_amount``).
+    ``tables`` are the current shop tables; those not stored under ``root`` yet
+    are stored there first. New orders and lines are added without rewriting
+    stored ones, and the catalog is replaced with the reduced stock. A job that
+    is stopped halfway changes nothing. Returns the stored new orders
+    (``order_id``, ``customer_id``, ``order_date``, ``total_amount``).
     """
-    orders, items, catalog = tables["shop_orders"], tables["order_items"], tables["catalog"]
+    orders, items, catalog = (tables[name] for name in _PLACED_TABLES)
     quality.enforce(
         orders_ops.batch_violations(orders, items, catalog, tables["accounts"], batch, batch_items),
         "order batch breaks a rule",
     )
-    inserted = write_table(
-        orders_ops.with_generated_ids(batch).select(
-            F.col("id").alias("order_id"), "customer_id", F.lit(now).cast("timestamp").alias("order_date"), "total_amount"
-        ),
-        _batch_dir(root, "inserted_orders"),
-    )
-    quality.enforce(orders_ops.id_clashes(inserted, orders), "generated id clashes")
-    _store_placement(
-        tables,
-        inserted.select(F.col("order_id").alias("id"), "customer_id", "order_date", "total_amount"),
-        batch_items.select(*orders_ops.ITEM_COLUMNS),
-        root,
+    create_absent_tables({name: tables[name] for name in _PLACED_TABLES}, root)
+    new = orders_ops.with_generated_ids(batch).select(
+        F.col("id").alias("order_id"), "customer_id", F.lit(now).cast("timestamp").alias("order_date"), "total_amount"
     )
+    part, inserted = _store_new_orders(new, orders, root)
+    _publish_placement(tables, part, batch_items.select(*orders_ops.ITEM_COLUMNS), root)
     return inserted
 
 
 def place_order_batch_job(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """Place the orders of one checkout run together and return them as stored."""
     root = new_run_dir(spark, "place-batch")
     tables = _tables(spark, tables_dir, "shop_orders", "order_items", "catalog", "accounts")
     return place_order_batch(
         tables,
-        read_input(spark, tables_dir, "order_batch"),
-        read_input(spark, tables_dir, "order_batch_items"),
+        read_input(spark, tables_dir, "checkout_orders"),
+        read_input(spark, tables_dir, "checkout_items"),
         now or _now_aware(),
         root,
     )
@@ -412,7 +410,7 @@ def place_order_batch_job(spark: SparkSession, tables_dir: str, now: dt.datetime
 def place_orders_each(
     tables: dict[str, DataFrame], batch: DataFrame, batch_items: DataFrame, now: dt.datetime, root: str
 ) -> DataFrame:
-    """Place each batch order as its own step; append accepted orders and lines, reduce stock.
+    """Place each batch order as its own step; publish accepted orders, their lines and the reduced stock together.
 
     Returns one row per batch order row: ``order_id``, ``accepted``, ``reason``.
     The decisions are also stored under ``root`` with each order's step.
@@ -422,7 +420,7 @@ def place_orders_each(
     outcome = write_table(
         steps.join(decisions, "step").select("step", F.col("id").alias("order_id"), "id_key", "customer_id",
                                              "total_amount", "accepted", "reason"),
-        _batch_dir(root, "placements"),
+        f"{root}/sales/placements/{uuid.uuid4().hex}",
     )
     placed = outcome.where(F.col("accepted"))
     new_lines = batch_items.join(
@@ -431,7 +429,8 @@ def place_orders_each(
     new_orders = placed.select(
         F.col("order_id").alias("id"), "customer_id", F.lit(now).cast("timestamp").alias("order_date"), "total_amount"
     )
-    _store_placement(tables, new_orders, new_lines, root)
+    create_absent_tables({name: tables[name] for name in _PLACED_TABLES}, root)
+    _publish_placement(tables, store_part(new_orders, root, full_name("shop_orders")), new_lines, root)
     return outcome.select("order_id", "accepted", "reason")
 
 

@@ -83,15 +83,3 @@ def append_rows(rows: DataFrame, path: str) -> None:
 def create_if_absent(df: DataFrame, path: str) -> None:
     """Store ``df`` at ``path`` unless a table is already there (then nothing is written)."""
     df.write.mode("ignore").parquet(path)
-
-
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df``, which may be computed from that same table.
-
-    ``df`` is checkpointed first, so the new rows no longer depend on the
-    files being replaced.
-    """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    df.checkpoint(eager=True).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 from decimal import Decimal
 
@@ -14,6 +15,7 @@ from flowmart.operators import changes
 from flowmart.operators.ledger import stock_ledger
 from flowmart.operators.quality import ConstraintViolation
 from flowmart.plans import shop_jobs
+from flowmart.sources import releases
 
 NOW = dt.datetime(2026, 3, 1, 12, 0, 0)
 
@@ -153,3 +155,22 @@ def test_table_setup_leaves_existing_tables(spark, scratch):
     assert [tuple(r) for r in shop_jobs.setup_shop_tables({"accounts": first}, scratch).collect()] == [("accounts", 1)]
     second = spark.createDataFrame([(1, "A", "a", "h", None, None)] * 3, ACCOUNTS)
     assert [tuple(r) for r in shop_jobs.setup_shop_tables({"accounts": second}, scratch).collect()] == [("accounts", 1)]
+
+
+def test_table_setup_completes_after_a_stop(spark, scratch):
+    tables = {"accounts": spark.createDataFrame([(1, "a")], "id long, name string"), "catalog": spark.createDataFrame([(7,)], "id long")}
+    # As after a lost job: one part is stored, another is unfinished, and nothing is published.
+    releases.store_part(tables["accounts"], scratch, "customers.accounts")
+    os.makedirs(os.path.join(scratch, "products", "catalog", "x", "_temporary"))
+    os.makedirs(os.path.join(scratch, "releases", "_temporary"))
+    assert releases.released_tables(spark, scratch) == {}
+    assert sorted(map(tuple, shop_jobs.setup_shop_tables(tables, scratch).collect())) == [("accounts", 1), ("catalog", 1)]
+
+
+def test_created_tables_are_known_to_sql(spark, scratch):
+    accounts = spark.createDataFrame([(1, "a"), (2, None)], "id long, name string")
+    shop_jobs.setup_shop_tables({"accounts": accounts}, scratch)
+    releases.publish(spark, scratch, added={"customers.accounts": releases.store_part(accounts.limit(1), scratch, "customers.accounts")})
+    releases.register_tables(spark, scratch)
+    assert spark.sql("SELECT count(*), count(name) FROM customers.accounts").first() == (3, 2)
+    assert spark.table("customers.accounts").schema == accounts.schema

@@ -102,7 +102,7 @@ def test_place_batch_all_or_nothing(spark, scratch):
     rows = inserted.collect()
     assert len(rows) == 2 and sum(1 for r in rows if UUID4.match(r.order_id)) == 1
     assert [r.order_id for r in inserted.collect()] == [r.order_id for r in rows]  # stored ids are stable
-    stock = spark.read.parquet(os.path.join(scratch, "products", "catalog")).where("id = 1").first().stock_quantity
+    stock = shop_jobs.stored_shop_tables(spark, scratch)["catalog"].where("id = 1").first().stock_quantity
     assert stock == 2
     too_much = lines.withColumn("quantity", F.lit(9))
     with pytest.raises(ConstraintViolation):
@@ -119,11 +119,12 @@ def test_insert_items_if_absent(spark):
          ("bbbbbbbb-0000-4000-8000-000000000002", 2, 1, 19.99, 2),
          ("BBBBBBBB-0000-4000-8000-000000000002", 2, 4, 19.99, 3)],  # same pair later in the batch: skipped
         "order_id string, product_id long, quantity int, price double, line_no long")
-    kept = orders_ops.items_to_insert(t["order_items"], lines, t["shop_orders"], batch, t["catalog"]).collect()
+    orders = t["shop_orders"].select("id").union(batch.select("id"))
+    kept = orders_ops.items_to_insert(t["order_items"], lines, orders, t["catalog"]).collect()
     assert [(r.product_id, r.quantity) for r in kept] == [(2, 1)]
     bad = lines.union(spark.createDataFrame([("cccccccc-0000-4000-8000-000000000003", 1, 1, 1.0, 4)], lines.schema))
     with pytest.raises(ConstraintViolation):
-        orders_ops.items_to_insert(t["order_items"], bad, t["shop_orders"], batch, t["catalog"])
+        orders_ops.items_to_insert(t["order_items"], bad, orders, t["catalog"])
 
 
 def test_insert_returning_orders_stores_generated_ids(spark, scratch):
@@ -140,19 +141,62 @@ def test_insert_returning_orders_stores_generated_ids(spark, scratch):
         orders_ops.new_orders_without_ids(t["shop_orders"], t["accounts"], unknown, NOW)
 
 
-def test_placement_appends_without_rewriting_stored_orders(spark, scratch):
-    t = small_shop(spark)
-    stored = shop_jobs.open_shop_tables(t, scratch)
-    orders_dir = os.path.join(scratch, "sales", "orders")
-    before = {f for f in os.listdir(orders_dir) if f.endswith(".parquet")}
+def parquet_files(folder):
+    return {os.path.join(at, f) for at, _, files in os.walk(folder) for f in files if f.endswith(".parquet")}
+
+
+def one_order(spark):
     batch = spark.createDataFrame([("bbbbbbbb-0000-4000-8000-000000000002", 2, 9.99)],
                                   "id string, customer_id long, total_amount double")
     lines = spark.createDataFrame([("bbbbbbbb-0000-4000-8000-000000000002", 1, 1, 9.99, 1)],
                                   "order_id string, product_id long, quantity int, price double, line_no long")
-    shop_jobs.place_orders_each(stored, batch, lines, NOW, scratch).collect()
-    after = {f for f in os.listdir(orders_dir) if f.endswith(".parquet")}
-    assert before < after
-    assert spark.read.parquet(orders_dir).count() == 2
+    return batch, lines
+
+
+def test_placement_appends_without_rewriting_stored_orders(spark, scratch):
+    stored = shop_jobs.open_shop_tables(small_shop(spark), scratch)
+    orders_dir = os.path.join(scratch, "sales", "orders")
+    before = {f: os.stat(f).st_mtime_ns for f in parquet_files(orders_dir)}
+    shop_jobs.place_orders_each(stored, *one_order(spark), NOW, scratch).collect()
+    after = {f: os.stat(f).st_mtime_ns for f in parquet_files(orders_dir)}
+    assert before.items() < after.items()
+    assert shop_jobs.stored_shop_tables(spark, scratch)["shop_orders"].count() == 2
+
+
+def test_a_stopped_placement_changes_nothing(spark, scratch, monkeypatch):
+    """Stop the job before and halfway through every write: readers keep the old tables, and a rerun places the order once."""
+    stored = shop_jobs.open_shop_tables(small_shop(spark), scratch)
+    writer = type(stored["catalog"].write)
+    write = writer.parquet
+
+    def contents():
+        return {n: sorted(map(tuple, t.collect())) for n, t in shop_jobs.stored_shop_tables(spark, scratch).items()}
+
+    old, done, stops = contents(), False, 0
+    while not done:
+        writes = 0
+
+        def stopping(self, path, *args, **kwargs):
+            nonlocal writes
+            writes += 1
+            if writes > stops:
+                # What a lost job leaves: a folder with unfinished files.
+                os.makedirs(os.path.join(path, "_temporary", "0"), exist_ok=True)
+                raise KeyboardInterrupt
+            return write(self, path, *args, **kwargs)
+
+        monkeypatch.setattr(writer, "parquet", stopping)
+        try:
+            shop_jobs.place_order_batch(stored, *one_order(spark), NOW, scratch)
+            done = True
+        except KeyboardInterrupt:
+            monkeypatch.setattr(writer, "parquet", write)
+            assert contents() == old
+            stops += 1
+    assert stops >= 4  # orders, lines, catalog and the release
+    new = contents()
+    assert len(new["shop_orders"]) == len(new["order_items"]) == 2 and new["accounts"] == old["accounts"]
+    assert [r[-1] for r in new["catalog"]] == [4, 1]
 
 
 def test_place_each_settles_a_chain_of_orders(spark):

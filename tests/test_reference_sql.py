@@ -46,7 +46,7 @@ QUALITY = ["check_not_null", "check_predicate", "check_unique", "check_foreign_k
 
 FLOW_TABLES = ["flow_ingest", "flow_notebook_preview", "flow_clean", "flow_quality_audit", "flow_duplicate_audit"]
 SHOP_CHANGES = [
-    "shop_table_setup", "assign_serial_ids", "soft_delete_accounts", "update_stock_where", "adjust_stock",
+    "shop_table_setup", "assign_serial_ids", "insert_items_if_absent", "soft_delete_accounts", "update_stock_where", "adjust_stock",
     "purge_deleted_accounts", "delete_products_cascade", "product_lookup_by_name",
 ]
 STREAMS = ["flow_stream_ingest", "hourly_attack_windows_stream", "stock_stream_apply"]

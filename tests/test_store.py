@@ -1,19 +1,17 @@
-"""Storage helpers: create once, append without rewriting, replace a table computed from itself."""
+"""Storage helpers: create once, append without rewriting."""
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
-
-from flowmart.sources.store import append_rows, create_if_absent, new_run_dir, replace_table, storage_root, table_path
+from flowmart.sources.store import append_rows, create_if_absent, new_run_dir, storage_root, table_path
 
 
 def parquet_files(path):
     return {f for f in os.listdir(path) if f.endswith(".parquet")}
 
 
-def test_create_append_replace(spark, scratch):
+def test_create_and_append(spark, scratch):
     path = table_path(scratch, "products", "catalog")
     first = spark.createDataFrame([(1, 5), (2, 7)], "id long, stock int")
     create_if_absent(first, path)
@@ -24,10 +22,6 @@ def test_create_append_replace(spark, scratch):
     append_rows(spark.createDataFrame([(3, 1)], first.schema), path)
     assert before < parquet_files(path)
 
-    current = spark.read.parquet(path)
-    replaced = replace_table(current.withColumn("stock", F.col("stock") - 1), path)
-    assert sorted(tuple(r) for r in replaced.collect()) == [(1, 4), (2, 6), (3, 0)]
-
 
 def test_run_folders_are_new_and_under_the_session_folder(spark):
     a, b = new_run_dir(spark, "x"), new_run_dir(spark, "x")
