@@ -18,7 +18,8 @@ open:
    of earlier partitions of the same product), so no product is ever
    gathered into one task. The first open move of a product always has equal
    bounds, so every round settles at least one move per contested product.
-3. Moves still open after a few rounds are decided in order by a small Python
+   Rounds go on until few moves are open, or as long as they settle many.
+3. Moves still open then are decided in order by a small Python
    helper over Arrow batches. It sees only those moves, each with the stock that
    the settled moves before it leave; a last running sum gives every move's stock.
 """
@@ -35,6 +36,8 @@ from pyspark.sql import functions as F
 from flowmart.sources.store import ensure_checkpoint_dir
 
 ORDER = ("moved_at", "move_id")
+# So many open moves are quicker decided in order than by another round over all moves.
+FEW_OPEN = 50_000
 
 
 def _decide_open(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -55,36 +58,50 @@ def _decide_open(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def running_sums(
-    df: DataFrame, values: dict[str, Column], inclusive: bool = False, order: tuple[str, ...] = ORDER
+    df: DataFrame, values: dict[str, Column], inclusive: bool = False, order: tuple[str, ...] = ORDER, key: str = "product_id"
 ) -> DataFrame:
-    """Per product, running sums of ``values`` in ``order``, without gathering a product in one task.
+    """Per ``key``, running sums of ``values`` in ``order``, without gathering a key's rows in one task.
 
     ``df`` must carry ``__part``, the index of a range partition on
-    (product_id, *order). Each partition sums its own rows, and each
-    (product, partition) adds the totals of the product's earlier partitions.
-    Sums are exclusive (rows strictly before) unless ``inclusive``.
+    (key, *order). Each partition sums its own rows, and each (key, partition)
+    adds the totals of the key's earlier partitions. Sums are exclusive (rows
+    strictly before) unless ``inclusive``. Rows with a NULL key are left out.
     """
     frame_end = Window.currentRow if inclusive else -1
-    local = Window.partitionBy("__part", "product_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
+    local = Window.partitionBy("__part", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
     with_values = df.withColumns(values)
     summed = with_values.withColumns(
         {f"{name}_local": F.coalesce(F.sum(name).over(local), F.lit(0)) for name in values}
     )
-    totals = with_values.groupBy("product_id", "__part").agg(*[F.sum(name).alias(f"{name}_t") for name in values])
-    earlier = Window.partitionBy("product_id").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = with_values.groupBy(key, "__part").agg(*[F.sum(name).alias(f"{name}_t") for name in values])
+    earlier = Window.partitionBy(key).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "product_id",
+        key,
         "__part",
         *[F.coalesce(F.sum(f"{name}_t").over(earlier), F.lit(0)).alias(f"{name}_off") for name in values],
     )
-    joined = summed.join(offsets, ["product_id", "__part"])
+    joined = summed.join(offsets, [key, "__part"])
     return joined.select(
         *df.columns,
         *[(F.col(f"{name}_off") + F.col(f"{name}_local")).alias(f"{name}_sum") for name in values],
     )
 
 
-def stock_ledger(catalog: DataFrame, moves: DataFrame, rounds: int = 2) -> DataFrame:
+def last_values(df: DataFrame, value: str, order: tuple[str, ...], key: str = "product_id") -> DataFrame:
+    """``df`` with ``value`` filled from the last row up to each that has one, per ``key`` in ``order``.
+
+    As in :func:`running_sums`, ``df`` carries ``__part`` and no key is gathered
+    in one task: each partition hands the last value of a key on to later ones.
+    """
+    local = Window.partitionBy("__part", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = df.groupBy(key, "__part").agg(F.max(F.when(F.col(value).isNotNull(), F.struct(*order, value))).alias("end"))
+    earlier = Window.partitionBy(key).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    handed = ends.select(key, "__part", F.last(F.col(f"end.{value}"), ignorenulls=True).over(earlier).alias("__handed"))
+    filled = F.coalesce(F.last(value, ignorenulls=True).over(local), "__handed")
+    return df.join(handed, [key, "__part"]).select(*[filled.alias(c) if c == value else c for c in df.columns])
+
+
+def stock_ledger(catalog: DataFrame, moves: DataFrame, few_open: int = FEW_OPEN) -> DataFrame:
     """One row per distinct move of a known product: ``accepted`` and ``stock_after``.
 
     Moves apply per product in order of ``moved_at``, ties by ``move_id``,
@@ -120,9 +137,10 @@ def stock_ledger(catalog: DataFrame, moves: DataFrame, rounds: int = 2) -> DataF
         .checkpoint(eager=True)
     )
 
-    for _ in range(rounds):
-        if state.where(F.col("status") == "open").limit(1).count() == 0:
-            break
+    is_open = F.col("status") == "open"
+    before, now = None, state.where(is_open).count()
+    # A round that settles less than a tenth of the open moves isn't worth reading all moves again.
+    while now > few_open and (before is None or now < 0.9 * before):
         bounded = running_sums(
             state,
             {
@@ -130,7 +148,6 @@ def stock_ledger(catalog: DataFrame, moves: DataFrame, rounds: int = 2) -> DataF
                 "high": F.when(F.col("status") == "accepted", F.col("delta")).otherwise(F.lit(0)),
             },
         )
-        is_open = F.col("status") == "open"
         state = bounded.select(
             *[c for c in state.columns if c != "status"],
             F.when(is_open & (F.col("start_stock") + F.col("low_sum") + F.col("delta") >= 0), F.lit("accepted"))
@@ -138,6 +155,7 @@ def stock_ledger(catalog: DataFrame, moves: DataFrame, rounds: int = 2) -> DataF
             .otherwise(F.col("status"))
             .alias("status"),
         ).checkpoint(eager=True)
+        before, now = now, state.where(is_open).count()
 
     accepted_delta = F.when(F.col("status") == "accepted", F.col("delta")).otherwise(F.lit(0))
     decided = (

@@ -216,3 +216,7 @@ def attack_category_variants_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def port_scan_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.port_scan_sources(cleaned_flows(spark, tables_dir))
+
+
+def traffic_cube_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.traffic_cube(cleaned_flows(spark, tables_dir))

@@ -385,3 +385,29 @@ def port_scan_sources(flows: DataFrame, k: int = 20) -> DataFrame:
         .orderBy(F.desc("distinct_ports"), F.asc_nulls_last("srcip"))
         .limit(k)
     )
+
+
+def traffic_cube(flows: DataFrame, levels: tuple[str, ...] = ("proto", "service", "state")) -> DataFrame:
+    """Traffic and attacks for every combination of ``levels`` with all subtotals and the grand total.
+
+    ``grouped_by`` names the columns a row is grouped by, which tells a group of
+    NULL values from a subtotal. Flows are counted by source once; all subtotals
+    are then made from these far fewer rows.
+    """
+    by_source = flows.groupBy(*levels, "srcip").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("hits"),
+        F.sum("sbytes").alias("sent"), F.sum("dbytes").alias("received"),
+    )
+    grouped_by = F.concat_ws(", ", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in levels])
+    return (
+        by_source.cube(*levels)
+        .agg(
+            grouped_by.alias("grouped_by"), F.sum("n").alias("flows"), F.sum("hits").alias("attacks"),
+            F.sum("sent").alias("bytes_sent"), F.sum("received").alias("bytes_received"), F.count_distinct("srcip").alias("sources"),
+        )
+        .where("flows > 0")  # without any flows there is no grand total either
+        .select(
+            "grouped_by", *levels, "flows", "attacks", exact_percent("attacks", "flows").alias("attack_rate"),
+            "bytes_sent", "bytes_received", "sources",
+        )
+    )

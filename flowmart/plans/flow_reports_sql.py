@@ -26,11 +26,13 @@ WITH c AS (
     {_nulled('dsport')} AS dsport,
     {_nulled('proto')} AS proto,
     {_nulled('service')} AS service,
+    {_nulled('state')} AS state,
     CAST(trim({_nulled('dur')}) AS FLOAT) AS dur,
     CAST(trim({_nulled('sbytes')}) AS INTEGER) AS sbytes,
     CAST(trim({_nulled('dbytes')}) AS INTEGER) AS dbytes,
     CAST(trim({_nulled('label')}) AS INTEGER) AS label,
     CAST(trim({_nulled('stime')}) AS DOUBLE) AS stime,
+    CAST(trim({_nulled('ltime')}) AS DOUBLE) AS ltime,
     coalesce({_nulled('attack_cat')}, 'Normal') AS attack_cat
   FROM flows
 )
@@ -294,3 +296,11 @@ FROM c GROUP BY srcip
 ORDER BY distinct_ports DESC, srcip ASC NULLS LAST
 LIMIT 20
 """
+
+TRAFFIC_CUBE_SQL = CLEANED_FLOWS_CTE + f"""
+SELECT concat_ws(', ', CASE WHEN grouping(proto) = 0 THEN 'proto' END, CASE WHEN grouping(service) = 0 THEN 'service' END,
+                 CASE WHEN grouping(state) = 0 THEN 'state' END) AS grouped_by,
+       proto, service, state, count(*) AS flows, {_ATTACKS} AS attacks, {_exact(_ATTACKS, 'count(*)')} AS attack_rate,
+       CAST(sum(sbytes) AS BIGINT) AS bytes_sent, CAST(sum(dbytes) AS BIGINT) AS bytes_received, count(DISTINCT srcip) AS sources
+FROM c GROUP BY CUBE (proto, service, state)
+"""

@@ -106,8 +106,8 @@ def replay(start, moves):
     return out
 
 
-@pytest.mark.parametrize("rounds", [0, 1, 2, 6])
-def test_ledger_matches_brute_force(spark, rounds):
+@pytest.mark.parametrize("few_open", [0, 30, 50_000])
+def test_ledger_matches_brute_force(spark, few_open):
     rng = random.Random(11)
     starts = {1: 5, 2: 0, 3: None, 4: 50, 5: -4, 6: -1000}
     rows, expected = [], {}
@@ -129,7 +129,7 @@ def test_ledger_matches_brute_force(spark, rounds):
     rng.shuffle(rows)
     moves = spark.createDataFrame(rows, "move_id long, product_id long, delta int, moved_at timestamp, reason string")
     got = {r.move_id: (r.product_id, r.delta, r.accepted, r.stock_after)
-           for r in stock_ledger(catalog(spark, list(starts.items())), moves.repartition(5), rounds).collect()}
+           for r in stock_ledger(catalog(spark, list(starts.items())), moves.repartition(5), few_open).collect()}
     assert got == expected
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 
 from conftest import same_rows, tables_dir
 from flowmart.plans import flow_jobs, stream_jobs
+from flowmart.sources.releases import current_parts, read_parts
 from flowmart.streaming.jobs import (
     hourly_attack_windows,
     ingest_flow_stream,
     stream_hourly_attack_windows,
     stream_stock_levels,
 )
-from flowmart.streaming.ledger import stream_stock_ledger
+from flowmart.streaming.ledger import LEDGER, add_delivery, stored_ledger, stream_stock_ledger, tidy
 
 
 def split_into_arrivals(spark, df, folder, parts):
@@ -143,3 +145,29 @@ def test_stock_ledger_stream_matches_the_ledger_after_each_delivery(spark, scrat
     after = {d: ledger(d) for d in range(1, last + 1)}
     expected = [(i, m.product_id, m.delta, *after[last][i], after[m.delivery][i][0]) for i, m in moves.items()]
     same_rows(got, expected)
+
+
+def test_a_late_delivery_decides_only_its_products_from_its_first_day_on(spark, scratch):
+    def at(day, hour=12):
+        return dt.datetime(2026, 5, day, hour)
+
+    catalog = spark.createDataFrame([(1, 5), (2, 5), (3, None)], "id bigint, stock_quantity int")
+    schema = "move_id bigint, product_id bigint, delta int, moved_at timestamp"
+    first = [(10 * p + d, p, -2, at(d)) for p in (1, 2, 3) for d in (1, 2, 3, 4)]
+    late = [(99, 1, -1, at(3, 1)), (12, 1, -2, at(2)), (98, 7, -1, at(1))]  # new, a replay, and an unknown product
+    add_delivery(catalog, spark.createDataFrame(first, schema), scratch)
+    add_delivery(catalog, spark.createDataFrame(late, schema), scratch)
+    parts = current_parts(spark, scratch)[1][LEDGER]
+    assert sorted(r.move_id for r in read_parts(spark, scratch, parts[1:]).collect()) == [12, 13, 14, 99]
+
+    def ledger():
+        return {r.move_id: (r.accepted, r.stock_after, r.accepted_on_arrival) for r in stored_ledger(spark, scratch).collect()}
+
+    expected = {11: (True, 3, True), 12: (True, 1, True), 99: (True, 0, True), 13: (False, 0, False), 14: (False, 0, False),
+                21: (True, 3, True), 22: (True, 1, True), 23: (False, 1, False), 24: (False, 1, False),
+                **{30 + d: (True, None, True) for d in (1, 2, 3, 4)}}
+    assert ledger() == expected
+    add_delivery(catalog, spark.createDataFrame(late, schema), scratch)  # repeated after a restart
+    assert ledger() == expected
+    tidy(spark, scratch)
+    assert ledger() == expected and len(current_parts(spark, scratch)[1][LEDGER]) == 1
