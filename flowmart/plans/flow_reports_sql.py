@@ -23,6 +23,7 @@ WITH c AS (
   SELECT
     {_nulled('srcip')} AS srcip,
     {_nulled('dstip')} AS dstip,
+    {_nulled('sport')} AS sport,
     {_nulled('dsport')} AS dsport,
     {_nulled('proto')} AS proto,
     {_nulled('service')} AS service,
