@@ -19,7 +19,10 @@ from flowmart.sources.store import read_input
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality classifier, trained on ``labels``, accepts."""
+    """Documents that the quality classifier, trained on ``labels``, accepts.
+
+    NULL and empty texts are scored as empty ones; repeated rows are judged alike.
+    """
     model = quality_crf.train_quality_model(docs, read_input(spark, tables_dir, "labels"))
     return docs.where(quality_crf.quality_score(model, F.col("text")) >= quality_crf.KEEP_SCORE)
 
@@ -27,18 +30,22 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document, that with the smallest id, of every group of near-duplicates.
 
-    Rows that repeat both id and text stay once. Rows without an id all stay, as
-    nothing tells them from each other.
+    Rows that share an id but not the text are judged apart. Rows that repeat
+    both stay once. Rows without an id all stay, as nothing tells them from each
+    other.
     """
+    row = ["doc_id", "text_id"]
     found = stored_once(jaccard_join.similar_documents(docs), "near-duplicates")
-    surplus = found.where("doc_id <> component_id").select("doc_id")
+    surplus = found.where("NOT kept").select(*row)
     # Stored, so that its size is known: ids rarely repeat, and the second read of the documents then needs no shuffle.
     repeated = stored_once(
-        found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids"
+        found.where("kept AND doc_id IS NOT NULL").groupBy(*row).count().where("count > 1").select(*row), "repeated-rows"
     )
-    single = docs.join(surplus.union(repeated), "doc_id", "left_anti").select(*docs.columns)
-    once = docs.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
-    return single.unionByName(once)
+    # The whole row travels as one, so none of its columns can clash with those that tell rows apart.
+    keyed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("bigint").alias("doc_id"), jaccard_join.text_id(F.col("text")).alias("text_id"))
+    single = keyed.join(surplus.union(repeated), row, "left_anti")
+    once = keyed.join(repeated, row, "left_semi").dropDuplicates(row)
+    return single.unionByName(once).select("doc.*")
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -129,7 +129,7 @@ def _encoded(vectors: DataFrame, model: Quantiser, radius: float) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 piece = batch.slice(at, 1024)
-                found = [(i, v) for i, v in zip(piece.column(0).to_pylist(), parsed_vectors(piece.column(1))) if v is not None and len(v) == model.width]
+                found = [(i, v) for i, v in zip(piece.column(0).to_pylist(), parsed_vectors(piece.column(1))) if i is not None and v is not None and len(v) == model.width]
                 if not found:
                     continue
                 x = unit(np.array([v for _, v in found]))
@@ -190,7 +190,7 @@ def deduplicate_embeddings(vectors: DataFrame, cosine: float = COSINE) -> DataFr
     ``cosine``; a component's smallest ``vec_id`` names it and is kept. Vectors
     that are NULL, zero, of an unusual length or hold NULL or non-finite
     entries link with nothing. Rows with the same ``vec_id`` don't link with
-    each other. Large cells are compared in blocks, so no task holds them whole.
+    each other; rows without an id link with nothing and are kept. Large cells are compared in blocks, so no task holds them whole.
     """
     nothing = F.lit(0).cast("bigint")
     model = fit_quantiser(vectors)
@@ -212,7 +212,7 @@ def deduplicate_embeddings(vectors: DataFrame, cosine: float = COSINE) -> DataFr
     out = ids.join(counts, "vec_id", "left").join(components, "vec_id", "left")
     component = F.coalesce("root", "vec_id")
     return out.select(
-        "vec_id", F.coalesce("n_links", nothing).alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept")
+        "vec_id", F.coalesce("n_links", nothing).alias("n_links"), component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept")
     )
 
 

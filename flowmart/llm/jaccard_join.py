@@ -26,7 +26,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowmart.llm.components import component_roots
@@ -46,15 +46,20 @@ def _slots(shingles: np.ndarray) -> np.ndarray:
     return (mix(shingles) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 
 
+def text_id(text: Column) -> Column:
+    """Tells the texts of rows with the same ``doc_id`` apart."""
+    return F.xxhash64(text)
+
+
 def _profiles(docs: DataFrame) -> DataFrame:
-    """``doc_id``, set size and class of each document, and per task the shingle counts of its classes.
+    """``doc_id``, ``text_id``, set size and class of each document, and per task the shingle counts of its classes.
 
     The counts are rows with a ``slots`` number and no document.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, seen = np.zeros(1 << SKETCH_BITS, np.uint32), set()
-        names = ["doc_id", "n_shingles", "class_id", "slots", "lane", "counts"]
+        names = ["doc_id", "text_id", "n_shingles", "class_id", "slots", "lane", "counts"]
         for batch in batches:
             sizes, classes = [], []
             for text in batch.column(1).to_pylist():
@@ -66,19 +71,19 @@ def _profiles(docs: DataFrame) -> DataFrame:
                     np.add.at(counts, _slots(shingles), 1)
             n = len(sizes)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
+                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
                 names,
             )
         parts = counts.reshape(SKETCH_PARTS, -1)
         lane = TaskContext.get().partitionId() % 256
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(SKETCH_PARTS, pa.int64()), pa.nulls(SKETCH_PARTS, pa.int64()), pa.nulls(SKETCH_PARTS, pa.int64()),
+            [*[pa.nulls(SKETCH_PARTS, pa.int64())] * 4,
              pa.array(range(SKETCH_PARTS), pa.int32()), pa.array([lane] * SKETCH_PARTS, pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())],
             names,
         )
 
-    schema = "doc_id bigint, n_shingles bigint, class_id bigint, slots int, lane int, counts binary"
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, schema)
+    schema = "doc_id bigint, text_id bigint, n_shingles bigint, class_id bigint, slots int, lane int, counts binary"
+    return docs.select(F.col("doc_id").cast("bigint"), "text", text_id(F.col("text"))).mapInArrow(run, schema)
 
 
 def _long_slots(profiles: DataFrame) -> np.ndarray:
@@ -245,8 +250,11 @@ def _links(similarity: Fraction):
     """Edges connecting the truly similar classes of a group block."""
 
     def work(group: pa.Table) -> pa.RecordBatch | None:
-        texts = dict(zip(group["class_id"].to_pylist(), group["text"].to_pylist()))
-        sets = {i: s for i, s in ((i, shingle_set(t)) for i, t in texts.items()) if set_id(s) == i}
+        sets: dict[int, np.ndarray] = {}
+        for own, text in zip(group["class_id"].to_pylist(), group["text"].to_pylist()):
+            # A document whose id has several texts comes with all of them; its class has one.
+            if own not in sets and set_id(shingles := shingle_set(text)) == own:
+                sets[own] = shingles
         if len(sets) < 2:
             return None
         ids = np.array(sorted(sets))
@@ -260,17 +268,20 @@ def _links(similarity: Fraction):
 
 
 def similar_documents(docs: DataFrame, similarity: Fraction = SIMILARITY) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs`` (``doc_id``, ``text``).
+    """``doc_id``, ``n_shingles``, ``component_id``, ``text_id`` and ``kept`` for every row of ``docs`` (``doc_id``, ``text``).
 
     Documents link when the Jaccard similarity of their sets of distinct
     five-word shingles is at least ``similarity``; a shorter text is one shingle.
     A component is named after its smallest ``doc_id``. NULL texts and texts
     without words have an empty set and link with nothing. Rows that repeat a
-    text share a component. Ids must be unique and not NULL among different
-    texts.
+    text share a component, and rows that share an id but not the text are
+    documents of their own, told apart by :func:`text_id`. ``kept`` marks the
+    row that stands for its component, that with the smallest id, and every row
+    without words or without an id. Of texts that only rows without an id hold,
+    links may be missing.
     """
     profiles = stored_once(_profiles(docs), "shingle-profiles")
-    classes = profiles.where("slots IS NULL").select("doc_id", "n_shingles", "class_id")
+    classes = profiles.where("slots IS NULL").select("doc_id", "text_id", "n_shingles", "class_id")
     postings = stored_once(_postings(docs, _long_slots(profiles), similarity), "shingle-postings")
     # Copies read by different tasks repeat a class; the lists and these profiles hold it once.
     compact = postings.select("class_id", "n", "bits").dropDuplicates(["class_id"])
@@ -283,10 +294,13 @@ def similar_documents(docs: DataFrame, similarity: Fraction = SIMILARITY) -> Dat
     links = map_groups(self_blocks(members, ["root"], "class_id", BLOCK), ["root", "lo", "hi"], _links(similarity), "a bigint, b bigint")
     linked = component_roots(links).select(F.col("node").alias("class_id"), "root")
     found = classes.join(linked, "class_id", "left").withColumn("root", F.coalesce("root", "class_id"))
-    names = found.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("first"))
+    own = F.struct("doc_id", "text_id")
+    first = F.min(F.when(F.col("doc_id").isNotNull(), own)).alias("first")
+    names = found.where("n_shingles > 0").groupBy("root").agg(first)
     named = found.join(names, "root", "left")
-    component = F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id"))
-    return named.select("doc_id", "n_shingles", component.alias("component_id"))
+    component = F.when(F.col("n_shingles") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
+    kept = (F.col("n_shingles") == 0) | F.col("doc_id").isNull() | (own == F.col("first"))
+    return named.select("doc_id", "n_shingles", component.alias("component_id"), "text_id", kept.alias("kept"))
 
 
 def similar_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:

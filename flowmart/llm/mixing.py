@@ -90,7 +90,8 @@ def mix_plan(measured: DataFrame, weights: DataFrame, max_repeats: int = MAX_REP
     nearer = (F.col("before") + F.col("words") - F.col("left") < F.col("left") - F.col("before")).cast("bigint")
     second = second.select(F.col("source").alias("of"), (F.col("bucket") + nearer).alias("threshold"))
     plan = targets.join(second, F.col("source").eqNullSafe(F.col("of")), "left").select(
-        "source", "source_size", "target", "rounds", F.coalesce("threshold", F.lit(0)).alias("threshold")
+        "source", "source_size", "target", "rounds",
+        F.when(F.col("rest") > 0, F.coalesce("threshold", F.lit(0))).otherwise(0).alias("threshold"),
     )
     # Stored, so that its size is known: with few sources the documents then need no shuffle to meet it.
     return stored_once(plan, "mixing-plan")

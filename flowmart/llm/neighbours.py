@@ -50,6 +50,13 @@ def signed_axes(x: np.ndarray, table: int) -> np.ndarray:
     return np.hstack([x, -x])
 
 
+def length_of(x: np.ndarray) -> float:
+    """Length of a vector that isn't zero, scaled by its largest entry first so that squares neither overflow nor vanish."""
+    top = np.abs(x).max()
+    with np.errstate(over="ignore"):
+        return float(top * np.linalg.norm(x / top))
+
+
 def _level(norms: np.ndarray) -> np.ndarray:
     return np.floor(np.log2(norms) + 0.5).astype(np.int64)
 
@@ -70,11 +77,12 @@ def _hashed(vectors: DataFrame, width: int, longest: dict[int, float], even: boo
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 piece = batch.slice(at, 1024)
-                found = [(i, v) for i, v in zip(piece.column(0).to_pylist(), parsed_vectors(piece.column(1))) if v is not None and len(v) == width]
+                found = [(i, v) for i, v in zip(piece.column(0).to_pylist(), parsed_vectors(piece.column(1))) if i is not None and v is not None and len(v) == width]
+                found = [(i, v) for i, v in found if np.isfinite(length_of(v))]
                 if not found:
                     continue
                 x = np.array([v for _, v in found])
-                norms = np.linalg.norm(x, axis=1)
+                norms = np.array([length_of(v) for v in x])
                 level = _level(norms)
                 if queries:
                     x, extra = x / norms[:, None], np.zeros(len(x))
@@ -138,7 +146,7 @@ def vector_lengths(vectors: DataFrame) -> tuple[int, dict[int, float], bool]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [v for v in parsed_vectors(batch.column(0)) if v is not None]
-            norms = np.array([np.linalg.norm(v) for v in found])
+            norms = np.array([length_of(v) for v in found])
             fine = np.isfinite(norms) & (norms > 0)
             level = _level(np.where(fine, norms, 1.0))
             yield pa.RecordBatch.from_arrays(
@@ -167,7 +175,8 @@ def nearest_neighbours(
     Both have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from
     1, ``vec_id`` and ``score``; ties go to the smaller ``vec_id``, and rows
     with the query's own id are left out. Vectors that are NULL, zero, of an
-    unusual width or hold NULL or non-finite entries take no part; rows that
+    unusual width or length beyond a double's range, or that hold NULL or non-finite
+    entries, take no part, nor do rows without an id; rows that
     repeat an id count once. More ``tables`` and ``probes`` find more of the
     true neighbours; a query with fewer than ``k`` rows in all its buckets gets
     those. Full buckets are searched in blocks.

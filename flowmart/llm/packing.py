@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
@@ -27,6 +28,8 @@ from flowmart.sources.store import read_input
 VOCABULARY = "byte_bpe_50k"
 WINDOW_TOKENS = 1024
 END_ID = 0
+# The rank file's encoder fails on about a million white-space characters in a row; from here on the tokenizer file is used.
+LONG_SPACE = 100_000
 # Documents that a task encodes before it hands their ids on; keeps very long ones from piling up in memory.
 ROWS_AT_ONCE = 128
 
@@ -45,7 +48,8 @@ class TextEncoder:
 
     Plain text is encoded from the vocabulary's rank file ``<name>.tiktoken``,
     which is several times faster; a text that holds the string of a ``special``
-    token goes to the tokenizer itself, which is loaded only then.
+    token, or a very long run of white space, goes to the tokenizer itself, which is
+    loaded only then.
     """
 
     def __init__(self, vocabulary: str, special: tuple[str, ...]):
@@ -61,7 +65,7 @@ class TextEncoder:
         return load_tokenizer(self.vocabulary)
 
     def encode(self, text: str) -> bytes:
-        if any(token in text for token in self.special):
+        if any(token in text for token in self.special) or len(text) >= LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         else:
             ids = self.fast.encode_ordinary(text)

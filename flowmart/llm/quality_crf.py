@@ -21,6 +21,8 @@ from flowmart.sources.store import read_input
 
 SAMPLE_PER_CLASS = 1500
 KEEP_SCORE = 0.7
+# Lines of a document that fitting uses at most, from its middle. Scores always take all lines.
+LINES_TO_FIT = 2000
 
 _CLASSES = np.zeros((256, 6), np.float32)
 _CLASSES[list(range(65, 91)), 0] = 1  # capital letters
@@ -152,8 +154,13 @@ class QualityModel:
         return 1.0 / (1.0 + np.exp(-np.clip(self.slope * means + self.shift, -50, 50)))
 
 
+def _middle(features: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    start = max(0, len(lengths) - LINES_TO_FIT) // 2
+    return features[start : start + LINES_TO_FIT], lengths[start : start + LINES_TO_FIT]
+
+
 def train_quality_model(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> QualityModel | None:
-    """Fit on about ``per_class`` documents of each label, the sample's only bound; None unless both labels occur.
+    """Fit on about ``per_class`` documents of each label, with :data:`LINES_TO_FIT` lines of each at most; None unless both labels occur.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1; NULL teaches nothing).
     The sample is picked by a hash of ``doc_id``, so reruns agree.
@@ -167,7 +174,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, per_class: int = SAM
 
     @F.pandas_udf("features binary, lengths binary")
     def features(texts: pd.Series) -> pd.DataFrame:
-        rows = [line_features(t or "") for t in texts]
+        rows = [_middle(*line_features(t or "")) for t in texts]
         return pd.DataFrame({"features": [x.tobytes() for x, _ in rows], "lengths": [n.tobytes() for _, n in rows]})
 
     # The sampled labels are bounded by per_class, so they are sent to the documents, not the other way round.

@@ -9,9 +9,10 @@ not seen. Findings are then joined back to every row that holds the blob.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,7 +69,11 @@ BASE_RULES = (
 )
 EXTRA_RULES = (
     Rule("private_key", PRIVATE_KEY, needles=("private key-----",), version=2),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", needles=("eyj",)),
+    # Starts only where a run of token characters does, so that no run is read twice.
+    Rule(
+        "web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+",
+        needles=("eyj",), version=2,
+    ),
 )
 RULES = BASE_RULES + EXTRA_RULES
 
@@ -150,23 +155,27 @@ def scan_secrets(docs: DataFrame, ledger_path: str | None = None, rules: Sequenc
     return joined.withColumn("findings", F.coalesce("findings", empty))
 
 
+def without_spans(text: str, spans: Iterable[tuple[int, int]], mark: str) -> str:
+    """``text`` with ``mark`` in place of each span; spans go by start, and overlapping ones become one."""
+    pieces, at = [], 0
+    for start, end in spans:
+        if start >= at:
+            pieces += [text[at:start], mark]
+        at = max(at, end)
+    return "".join([*pieces, text[at:]])
+
+
 def redact(docs: DataFrame, mark: str = "[REDACTED]") -> DataFrame:
     """Scanned ``docs`` with every found span replaced by ``mark``; overlapping spans become one."""
-    spans = F.col("findings")
-    # Walk the sorted findings, copying the text between them.
-    start = F.struct(F.lit("").alias("out"), F.lit(0).cast("bigint").alias("at"))
-
-    def step(acc, f):
-        fresh = f["start"] >= acc["at"]
-        kept = F.substring(F.col("text"), (acc["at"] + 1).cast("int"), (f["start"] - acc["at"]).cast("int"))
-        out = F.when(fresh, F.concat(acc["out"], kept, F.lit(mark))).otherwise(acc["out"])
-        return F.struct(out.alias("out"), F.greatest(acc["at"], f["end"]).alias("at"))
 
-    def finish(acc):
-        return F.concat(acc["out"], F.substring(F.col("text"), (acc["at"] + 1).cast("int"), F.length("text")))
+    @F.pandas_udf("string")
+    def clean(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else without_spans(t, zip(a, b), mark) for t, a, b in zip(texts, starts, ends)], dtype=object)
 
-    clean = F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(F.col("text"))
-    return docs.withColumn("text", clean).drop("findings")
+    found = F.size("findings") > 0
+    # Only texts with findings go to Python.
+    changed = clean(F.when(found, F.col("text")), F.col("findings.start"), F.col("findings.end"))
+    return docs.withColumn("text", F.coalesce(changed, "text")).drop("findings")
 
 
 def secret_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:

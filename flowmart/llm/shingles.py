@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
 
 SHINGLE_WORDS = 5
+PIECE = 1 << 20
+_BREAK = re.compile(rb"[\t-\r ]")
 _MASK = (1 << 64) - 1
 _STEP = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, bool)
@@ -33,13 +38,28 @@ def _power(name: str, base: int, count: int) -> np.ndarray:
     return _powers[name][:count]
 
 
+def _pieces(raw: bytes) -> Iterator[bytes]:
+    """``raw`` in pieces of about :data:`PIECE` bytes that start and end with white space, as ``raw`` does."""
+    at = 0
+    while len(raw) - at > PIECE and (cut := _BREAK.search(raw, at + PIECE)):
+        yield raw[at : cut.end()]
+        at = cut.start()
+    yield raw[at:]
+
+
 def word_hashes(text: str) -> np.ndarray:
     """A 64-bit hash of each word, A-Z lower-cased; words are runs without ASCII white space.
 
     A word's hash is its polynomial in powers of one odd number, read off
-    running sums over the whole text.
+    running sums over the text. Long texts are hashed piece by piece, which
+    bounds the memory held.
     """
-    raw = _LOWER[np.frombuffer(f" {text} ".encode("utf-8", "replace"), np.uint8)]
+    found = [_hashes(np.frombuffer(piece, np.uint8)) for piece in _pieces(f" {text} ".encode("utf-8", "replace"))]
+    return found[0] if len(found) == 1 else np.concatenate(found)
+
+
+def _hashes(raw: np.ndarray) -> np.ndarray:
+    raw = _LOWER[raw]
     space = _SPACE[raw]
     starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
     ends = np.flatnonzero(~space[:-1] & space[1:]) + 1

@@ -90,10 +90,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDIC
         (F.length("rule_host") + F.length("rule_path")).alias("size"), F.length("rule_host").alias("host_size"),
         F.concat("rule_host", "rule_path").alias("rule"), "rule_verdict",
     )
-    best = expanded.join(kept, "short").where(fits).groupBy("host", "path").agg(F.max(rank).alias("best"))
+    best = expanded.join(kept, "short").where(fits).groupBy("host", "path").agg(F.max(rank).alias("__best"))
     return pages.join(best, ["host", "path"], "left").select(
-        *(c for c in pages.columns), F.col("best.rule").alias("rule"),
-        F.coalesce("best.rule_verdict", F.lit(default)).alias("verdict"),
+        *(c for c in pages.columns), F.col("__best.rule").alias("rule"),
+        F.coalesce("__best.rule_verdict", F.lit(default)).alias("verdict"),
     )
 
 
