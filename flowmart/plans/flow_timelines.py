@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowmart.functions.rates import exact_percent
 from flowmart.operators.ledger import running_sums
 from flowmart.plans.flow_jobs import cleaned_flows
 from flowmart.sources.store import ensure_checkpoint_dir
@@ -135,9 +136,38 @@ def attack_sequences(
     )
 
 
+def beaconing_pairs(flows: DataFrame, least_times: int = 8, top: int = 20) -> DataFrame:
+    """Pairs of source and destination that meet at nearly regular intervals, the ``top`` most regular ones.
+
+    An interval is regular if it differs from the pair's median by a tenth of
+    that at most. Only distinct times count, and pairs with fewer than
+    ``least_times`` of them are left out. Each pair's intervals are counted by
+    length first, so later steps don't grow with its flows.
+    """
+    pair = ["srcip", "dstip"]
+    times = flows.where(F.col("srcip").isNotNull() & F.col("dstip").isNotNull() & F.col("stime").isNotNull()).select(*pair, "stime").distinct()
+    gap = F.col("stime") - F.lag("stime").over(Window.partitionBy(*pair).orderBy("stime"))
+    gaps = times.withColumn("gap", gap).where("gap IS NOT NULL").groupBy(*pair, "gap").agg(F.count(F.lit(1)).alias("n"))
+    medians = gaps.groupBy(*pair).agg(F.sum("n").alias("intervals"), F.percentile("gap", F.lit(0.5), F.col("n")).alias("median_seconds"))
+    medians = medians.where(F.col("intervals") >= least_times - 1)
+    near = F.abs(F.col("gap") - F.col("median_seconds")) * 10 <= F.col("median_seconds")
+    return (
+        gaps.join(medians, pair)
+        .groupBy(*pair, "intervals", "median_seconds")
+        .agg(F.sum(F.when(near, F.col("n")).otherwise(0)).alias("regular"))
+        .orderBy((F.col("regular") / F.col("intervals")).desc(), F.col("intervals").desc(), *pair)
+        .limit(top)
+        .select(*pair, "intervals", "median_seconds", exact_percent("regular", "intervals").alias("regular_rate"))
+    )
+
+
 def peak_open_flows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return peak_open_flows(cleaned_flows(spark, tables_dir))
 
 
 def attack_sequences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attack_sequences(cleaned_flows(spark, tables_dir))
+
+
+def beaconing_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return beaconing_pairs(cleaned_flows(spark, tables_dir))

@@ -38,3 +38,17 @@ SELECT CAST(len(p) AS INTEGER) AS length, array_to_string(p, ' > ') AS pattern,
 FROM shown GROUP BY p
 QUALIFY row_number() OVER (PARTITION BY len(p) ORDER BY count(DISTINCT source) DESC, array_to_string(p, ' > ')) <= 20
 """
+
+BEACONING_PAIRS_SQL = CLEANED_FLOWS_CTE + """
+, t AS (SELECT DISTINCT srcip, dstip, stime FROM c WHERE srcip IS NOT NULL AND dstip IS NOT NULL AND stime IS NOT NULL),
+g AS (SELECT *, stime - lag(stime) OVER (PARTITION BY srcip, dstip ORDER BY stime) AS gap FROM t),
+m AS (SELECT *, median(gap) OVER (PARTITION BY srcip, dstip) AS middle FROM g WHERE gap IS NOT NULL),
+r AS (
+  SELECT srcip, dstip, count(*) AS intervals, any_value(middle) AS median_seconds,
+         count(*) FILTER (WHERE 10 * abs(gap - middle) <= middle) AS regular
+  FROM m GROUP BY srcip, dstip HAVING count(*) >= 7
+)
+SELECT srcip, dstip, intervals, median_seconds,
+       CAST(CAST((20000 * regular + intervals) // (2 * intervals) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(5,2)) AS regular_rate
+FROM r ORDER BY regular / intervals DESC, intervals DESC, srcip, dstip LIMIT 20
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowmart.functions import exact_percent
 from flowmart.functions.epoch import utc_day
 from flowmart.sources.shop import read_shop_tables
+from flowmart.sources.store import read_input
 
 
 def bought_together(catalog: DataFrame, items: DataFrame, k: int = 5) -> DataFrame:
@@ -81,3 +82,33 @@ def customer_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _named(spark: SparkSession, tables_dir: str, **names: str) -> dict[str, DataFrame]:
     tables = read_shop_tables(spark, tables_dir, names.values())
     return {argument: tables[name] for argument, name in names.items()}
+
+
+def product_ratings(catalog: DataFrame, reviews: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Every product's mean rank, over all reviews and over those of customers who ordered it.
+
+    Reviews with a rank outside 1 to 5 don't count. Purchases are reduced to
+    distinct pairs of customer and product before they meet the reviews.
+    """
+    buyers = orders.where(F.col("customer_id").isNotNull()).select(F.lower("id").alias("order_id"), "customer_id").distinct()
+    bought = items.select(F.lower("order_id").alias("order_id"), "product_id").distinct().join(buyers, "order_id")
+    bought = bought.select("customer_id", "product_id").distinct().withColumn("verified", F.lit(True))
+    rated = reviews.where(F.col("rank").between(1, 5)).join(bought, ["customer_id", "product_id"], "left")
+    verified = F.when(F.col("verified"), F.col("rank"))
+    totals = rated.groupBy(F.col("product_id").alias("id")).agg(
+        F.count("rank").alias("reviews"), F.count(verified).alias("verified_reviews"), F.sum("rank").alias("ranks"), F.sum(verified).alias("verified_ranks")
+    )
+    none = F.lit(0).cast("bigint")
+
+    def mean(total: str, count: str):
+        # A rank as a share of 100 keeps two exact places.
+        return exact_percent(total, f"(100 * {count})").cast("decimal(3,2)")
+
+    return catalog.select("id", "name").join(totals, "id", "left").select(
+        "id", "name", F.coalesce("reviews", none).alias("reviews"), F.coalesce("verified_reviews", none).alias("verified_reviews"),
+        mean("ranks", "reviews").alias("avg_rank"), mean("verified_ranks", "verified_reviews").alias("verified_avg_rank"),
+    )
+
+
+def product_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return product_ratings(*(read_input(spark, tables_dir, n) for n in ("catalog", "reviews", "shop_orders", "order_items")))

@@ -27,3 +27,19 @@ SELECT cohort_month, datediff('month', cohort_month, month) AS months_after, cou
 FROM m JOIN f USING (c) JOIN s USING (cohort_month)
 GROUP BY cohort_month, month, cohort_size
 """
+
+PRODUCT_RATINGS_SQL = """
+WITH r AS (
+  SELECT product_id, rank, EXISTS (
+    SELECT 1 FROM shop_orders o JOIN order_items i ON lower(o.id) = lower(i.order_id)
+    WHERE o.customer_id = v.customer_id AND i.product_id = v.product_id) AS verified
+  FROM reviews v WHERE rank BETWEEN 1 AND 5
+), t AS (
+  SELECT c.id, c.name, count(rank) AS n, count(rank) FILTER (WHERE verified) AS nv, sum(rank) AS s, sum(rank) FILTER (WHERE verified) AS sv
+  FROM catalog c LEFT JOIN r ON r.product_id = c.id GROUP BY c.id, c.name
+)
+SELECT id, name, n AS reviews, nv AS verified_reviews,
+       CAST(CAST((200 * s + n) // (2 * n) AS DECIMAL(5,0)) * 0.01 AS DECIMAL(3,2)) AS avg_rank,
+       CAST(CAST((200 * sv + nv) // (2 * nv) AS DECIMAL(5,0)) * 0.01 AS DECIMAL(3,2)) AS verified_avg_rank
+FROM t
+"""

@@ -13,7 +13,11 @@ from flowmart.operators import quality_sql
 from flowmart.plans import (
     flow_jobs,
     flow_reports_sql,
+    flow_timelines,
+    flow_timelines_sql,
     shop_changes_sql,
+    shop_insights,
+    shop_insights_sql,
     shop_jobs,
     shop_reports_sql,
     stream_jobs,
@@ -34,8 +38,9 @@ FLOW = [
     "targeted_destinations", "targeted_ports", "targeted_ports_exact", "exploited_protocols",
     "exploited_protocols_true_rate", "high_risk_services", "high_risk_services_exact",
     "protocol_durations", "attack_category_by_hour", "flow_daily_summary", "attack_category_variants",
-    "port_scan_sources",
+    "port_scan_sources", "traffic_cube",
 ]
+TIMELINES = ["peak_open_flows", "attack_sequences", "beaconing_pairs"]
 SHOP = [
     "top_customers", "order_details", "sales_by_category", "customer_summary", "customers_without_orders",
     "product_popularity", "account_directory", "product_stock_lookup", "order_total_reconciliation",
@@ -50,10 +55,12 @@ SHOP_CHANGES = [
     "purge_deleted_accounts", "delete_products_cascade", "product_lookup_by_name",
 ]
 STREAMS = ["flow_stream_ingest", "hourly_attack_windows_stream", "stock_stream_apply"]
-ORDERED.add("flow_notebook_preview")
+ORDERED |= {"flow_notebook_preview", "beaconing_pairs"}
 
 CASES = (
     [(n, flow_jobs, flow_reports_sql) for n in FLOW + FLOW_TABLES]
+    + [(n, flow_timelines, flow_timelines_sql) for n in TIMELINES]
+    + [("product_ratings", shop_insights, shop_insights_sql)]
     + [(n, shop_jobs, shop_changes_sql) for n in SHOP_CHANGES]
     + [(n, stream_jobs, stream_jobs_sql) for n in STREAMS]
     + [(n, shop_jobs, shop_reports_sql) for n in SHOP]
