@@ -11,7 +11,7 @@ inverted lists. The search runs in three steps:
 2. Classes that meet on a list are compared through small bitmaps whose
    differences never exceed the sets' own. What is left falls into groups that
    no link leaves.
-3. Within a group, short lists are merged and long ones only probed for the
+3. Within a group, or a block of it, short lists are merged and long ones only probed for the
    documents that the short ones leave (DivideSkip), which gives exact overlaps.
 
 Lists and groups are compared in blocks of bounded size, and only edges that
@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowmart.llm.components import component_roots
-from flowmart.llm.grouping import map_groups, roots, self_blocks
+from flowmart.llm.grouping import cross_blocks, map_groups, roots, self_blocks
 from flowmart.llm.shingles import mix, set_id, shingle_set
 from flowmart.llm.storage import stored_once
 from flowmart.sources.store import read_input
@@ -40,6 +40,7 @@ SKETCH_BITS = 20
 SKETCH_PARTS = 64
 LONG_LIST = 64
 BLOCK = 1024
+PIVOTS = 8
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
@@ -267,6 +268,31 @@ def _links(similarity: Fraction):
     return work
 
 
+def _group_links(members: DataFrame, classes: DataFrame, similarity: Fraction) -> DataFrame:
+    """Edges that connect all linked classes of each group (``root``); ``members`` has the texts of ``classes``.
+
+    A group of one block is compared as a whole. Of larger groups each block is
+    compared within itself and with a few pivots, which connects most near
+    copies. Only what isn't in the group's largest component then is compared
+    with all others, so a group of near copies costs in proportion to its size.
+    """
+
+    def compared(left: DataFrame, right: DataFrame) -> DataFrame:
+        return map_groups(cross_blocks(left, right, ["root"], "class_id", BLOCK), ["root", "lo", "hi"], _links(similarity), "a bigint, b bigint")
+
+    large = stored_once(classes.groupBy("root").agg(F.count("*").alias("classes")).where(F.col("classes") > BLOCK), "large-groups")
+    pivot = F.pmod(F.xxhash64("class_id"), F.floor(F.col("classes") / PIVOTS)) == 0
+    first = stored_once(compared(members, members.join(large, "root").where(pivot).select(*members.columns)), "group-links")
+    if large.isEmpty():
+        return first
+    parts = component_roots(first).select(F.col("node").alias("class_id"), F.col("root").alias("part"))
+    parted = classes.join(large.select("root"), "root").join(parts, "class_id", "left").withColumn("part", F.coalesce("part", "class_id"))
+    parted = stored_once(parted, "group-parts")
+    largest = parted.groupBy("root", "part").agg(F.count("*").alias("n")).groupBy("root").agg(F.max_by("part", F.struct("n", "part")).alias("largest"))
+    apart = parted.join(largest, "root").where("part <> largest").select("class_id")
+    return first.union(compared(members.join(large.select("root"), "root", "left_semi"), members.join(apart, "class_id", "left_semi").select(*members.columns)))
+
+
 def similar_documents(docs: DataFrame, similarity: Fraction = SIMILARITY) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id``, ``text_id`` and ``kept`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -291,8 +317,7 @@ def similar_documents(docs: DataFrame, similarity: Fraction = SIMILARITY) -> Dat
     groups = groups.union(groups.select("root", "root").distinct())
     speakers = classes.join(groups, F.col("class_id") == F.col("node")).groupBy("class_id", "root").agg(F.min("doc_id").alias("doc_id"))
     members = docs.select(F.col("doc_id").cast("bigint"), "text").join(speakers, "doc_id")
-    links = map_groups(self_blocks(members, ["root"], "class_id", BLOCK), ["root", "lo", "hi"], _links(similarity), "a bigint, b bigint")
-    linked = component_roots(links).select(F.col("node").alias("class_id"), "root")
+    linked = component_roots(_group_links(members, speakers.select("class_id", "root"), similarity)).select(F.col("node").alias("class_id"), "root")
     found = classes.join(linked, "class_id", "left").withColumn("root", F.coalesce("root", "class_id"))
     own = F.struct("doc_id", "text_id")
     first = F.min(F.when(F.col("doc_id").isNotNull(), own)).alias("first")
