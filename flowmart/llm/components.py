@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowmart.llm.storage import stored_once
 
+# The edges of one node are dealt into this many shares, so that a root linked with a whole component is spread over many tasks.
+SHARES = 64
+
 
 def _with_least(edges: DataFrame) -> DataFrame:
-    """Edges with the smallest neighbour of their first node, from counts that combine before the shuffle."""
-    return edges.join(edges.groupBy("a").agg(F.min("b").alias("least")), "a")
+    """Edges with the smallest neighbour of their first node.
+
+    Each share of a node's edges has a minimum of its own. Only these, at most
+    ``SHARES`` rows a node, meet in one task; the edges stay in their shares.
+    """
+    edges = edges.withColumn("share", F.pmod(F.xxhash64("b"), F.lit(SHARES)).cast("int"))
+    least = edges.groupBy("a", "share").agg(F.min("b").alias("least"))
+    least = least.withColumn("least", F.min("least").over(Window.partitionBy("a")))
+    return edges.join(least, ["a", "share"]).drop("share")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -79,6 +79,12 @@ def test_component_roots(spark):
     assert found == {**{i: 0 for i in range(1, 41)}, 103: 100, 105: 100}
 
 
+def test_component_of_a_node_with_many_links(spark):
+    star = [(1000, i) for i in range(2000, 2500)] + [(2499, 999), (2100, 2101), (3000, 3001)]
+    found = dict(map(tuple, component_roots(spark.createDataFrame(star, "x bigint, y bigint")).collect()))
+    assert found == {**{i: 999 for i in [1000, *range(2000, 2500)]}, 3001: 3000}
+
+
 def made_vectors(spark, count=600):
     rng = np.random.default_rng(9)
     x = rng.normal(size=(count, 16))
