@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flowmart.operators import changes
 from flowmart.operators.ledger import last_values, running_sums, stock_ledger
+from flowmart.operators.lookahead import first_reaching
 from flowmart.plans import shop_cleanup, shop_jobs
 from flowmart.sources.shop import SHOP_SPECS, STORED_NAMES, read_shop_tables
 from flowmart.sources.store import ensure_checkpoint_dir, new_run_dir, read_input, table_path, write_table
@@ -25,14 +26,17 @@ ROW_KEYS: dict[str, tuple[str, ...]] = {
 }
 
 
-def stock_at_order(catalog: DataFrame, moves: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+def stock_at_order(
+    catalog: DataFrame, moves: DataFrame, orders: DataFrame, items: DataFrame, ledger: DataFrame | None = None
+) -> DataFrame:
     """Every line of a known order with its product's stock just before the order.
 
     That is the stock after the product's last move before the order, by the
     stock ledger, or the catalog's stock if no move came before. It is NULL for
     orders without a date and products outside the catalog. Moves and order
     lines go into one time line per product, range-partitioned so that a
-    product with a large share of all lines is spread over many tasks.
+    product with a large share of all lines is spread over many tasks. A
+    ``ledger`` of these moves that is at hand already saves working it out.
     """
     ensure_checkpoint_dir(items.sparkSession)
     dated = orders.groupBy(F.lower("id").alias("order_id")).agg(F.min("order_date").alias("order_date"))
@@ -40,7 +44,8 @@ def stock_at_order(catalog: DataFrame, moves: DataFrame, orders: DataFrame, item
         "order_id", "order_date", "product_id", "quantity"
     )
     start = catalog.select(F.col("id").alias("product_id"), F.col("stock_quantity").alias("start"))
-    ledger = stock_ledger(catalog, moves).select("move_id", F.struct("stock_after").alias("stock"))
+    ledger = stock_ledger(catalog, moves) if ledger is None else ledger
+    ledger = ledger.select("move_id", F.struct("stock_after").alias("stock"))
     times = moves.dropDuplicates(["move_id"]).select("move_id", "product_id", F.col("moved_at").alias("at"))
     # At the same instant the order comes first, as only earlier moves count for it.
     asked = lines.where(F.col("order_date").isNotNull()).withColumns({"at": F.col("order_date"), "move_id": F.lit(-(1 << 63)).cast("bigint")})
@@ -60,6 +65,31 @@ def stock_at_order(catalog: DataFrame, moves: DataFrame, orders: DataFrame, item
     )
 
 
+def order_fulfilment_backlog(catalog: DataFrame, moves: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Order lines that asked for more than was in stock, with the restock that would have covered them first.
+
+    That is the first move at the order's time or later after which the stock,
+    by the stock ledger, is at least the line's quantity. ``restock_id``,
+    ``restocked_at`` and ``stock_after`` are NULL where none was. Each line is
+    judged by itself: lines that wait for the same product don't compete.
+    Lines without a date, a quantity or a known stock are left out; repeated
+    lines each count.
+    """
+    ensure_checkpoint_dir(items.sparkSession)
+    ledger = stock_ledger(catalog, moves).checkpoint()
+    short = stock_at_order(catalog, moves, orders, items, ledger).where("quantity > stock_before").checkpoint()
+    times = moves.dropDuplicates(["move_id"]).select("move_id", F.col("moved_at").alias("at"))
+    levels = ledger.join(times, "move_id").select("product_id", "at", "move_id", F.col("stock_after").alias("level"))
+    requests = short.select("product_id", F.col("order_date").alias("at"), F.col("quantity").alias("needed"))
+    covered = first_reaching(levels, requests).select(
+        "product_id", F.col("at").alias("order_date"), F.col("needed").alias("quantity"),
+        F.col("move_id").alias("restock_id"), F.col("reached_at").alias("restocked_at"), F.col("level").alias("stock_after"),
+    )
+    return short.join(covered, ["product_id", "order_date", "quantity"], "left").select(
+        "order_id", "order_date", "product_id", short["quantity"], "stock_before", "restock_id", "restocked_at", "stock_after"
+    )
+
+
 def _described(tables: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of ``tables`` as text: ``table_name``, ``key``, ``row`` and the row's ``digest``."""
     parts = [
@@ -145,6 +175,10 @@ def stock_at_order_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock_at_order(*(read_input(spark, tables_dir, n) for n in ("catalog", "stock_moves", "shop_orders", "order_items")))
 
 
+def order_fulfilment_backlog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_fulfilment_backlog(*(read_input(spark, tables_dir, n) for n in ("catalog", "stock_moves", "shop_orders", "order_items")))
+
+
 def shop_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What a maintenance run changes in the shop's tables."""
     root = new_run_dir(spark, "shop-changes")

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import same_rows, tables_dir
 from flowmart.operators.ledger import stock_ledger
+from flowmart.operators.lookahead import first_reaching
 from flowmart.plans import shop_audit
 from flowmart.sources.store import read_input, table_path
 
@@ -36,6 +39,52 @@ def test_stock_at_order_matches_a_loop_over_all_moves(spark, scale):
     same_rows(shop_audit.stock_at_order(*t.values()).collect(), expected)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_backlog_matches_a_loop_over_all_moves(spark, scale):
+    t = {n: read_input(spark, tables_dir(scale), n) for n in ("catalog", "stock_moves", "shop_orders", "order_items")}
+    # Far larger quantities than the shop sells, so that many lines wait and some are never covered.
+    t["order_items"] = t["order_items"].withColumn("quantity", (F.col("quantity") * (1 + F.col("product_id") % 90)).cast("int"))
+    times = {m.move_id: m.moved_at for m in t["stock_moves"].collect()}
+    ledger = [(times[m.move_id], m.move_id, m.stock_after, m.product_id) for m in stock_ledger(t["catalog"], t["stock_moves"]).collect()]
+    expected = []
+    for line in shop_audit.stock_at_order(*t.values()).collect():
+        if None in (line.quantity, line.stock_before) or line.quantity <= line.stock_before:
+            continue
+        covering = [m for m in ledger if m[3] == line.product_id and m[0] >= line.order_date and m[2] is not None and m[2] >= line.quantity]
+        at, move, stock = min(covering)[:3] if covering else (None, None, None)
+        expected.append((*line, move, at, stock))
+    assert expected
+    same_rows(shop_audit.order_fulfilment_backlog(*t.values()).collect(), expected)
+
+
+@pytest.fixture
+def unmerged_partitions(spark):
+    """Keep the partitions of small tables apart, as those of large ones are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_first_reaching_looks_across_partitions(spark, unmerged_partitions):
+    rng = random.Random(3)
+    start = dt.datetime(2026, 1, 1)
+    # Most rows belong to product 1, which is therefore spread over all partitions.
+    levels = [(1 if i % 5 else 2, start + dt.timedelta(minutes=rng.randrange(900)), i, rng.randrange(50) ** 2) for i in range(1500)]
+    requests = [(rng.choice([1, 1, 2, 3]), start + dt.timedelta(minutes=rng.randrange(950)), rng.randrange(2600)) for _ in range(400)]
+    expected = set()
+    for product, at, needed in requests:
+        later = [m[1:] for m in levels if m[0] == product and m[1] >= at and m[3] >= needed]
+        if later:
+            expected.add((product, at, needed, *min(later)))
+    odd_levels, odd_requests = [(1, None, 5000, 9999), (None, start, 5001, 9999), (1, start, 5002, None)], [(1, None, 5), (None, start, 5), (1, start, None)]
+    columns = "product_id bigint, at timestamp"
+    offers = spark.createDataFrame(levels + odd_levels, f"{columns}, move_id bigint, level int")
+    asked = spark.createDataFrame(requests * 2 + odd_requests, f"{columns}, needed int")
+    found = first_reaching(offers, asked).collect()
+    assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+    assert first_reaching(offers.limit(0), asked).count() == 0 and first_reaching(offers, asked.limit(0)).count() == 0
+
+
 def test_compared_versions_count_repeated_rows(spark, scratch):
     def versions(*catalogs):
         lines = [("A", 1, 2), ("A", 1, 2), ("a", 1, 3), ("b", 1, None)], [("a", 1, 3), ("A", 1, 4), ("c", 1, None), ("b", 1, None)]
