@@ -24,21 +24,35 @@ def flow_day():
     return utc_day(F.col("stime"))
 
 
+def store_days(flows: DataFrame, root: str, table: str) -> dict[str, str]:
+    """Store ``flows`` as a new part of ``table``; return the part of each day that they cover, by the day's name."""
+    dated = flows.withColumn("day", flow_day())
+    # Ranges of time keep a task's rows to few days, and a day with very many flows in several tasks.
+    part = store_part(dated.repartitionByRange("day", "stime"), root, table, partition_by="day")
+    covered = read_parts(flows.sparkSession, root, [part], "day date").distinct().collect()
+    return {day: f"{part}/day={day}" for day in (_NO_DAY if r.day is None else str(r.day) for r in covered)}
+
+
 def replace_days(flows: DataFrame, root: str) -> list[str]:
     """Store cleaned ``flows`` in place of all rows of the days that they cover; return these days' names."""
     spark = flows.sparkSession
-    dated = flows.withColumn("day", flow_day())
-    # Ranges of time keep a task's rows to few days, and a day with very many flows in several tasks.
-    part = store_part(dated.repartitionByRange("day", "stime"), root, f"{NAMESPACE}.parts", partition_by="day")
-    days = [_NO_DAY if r.day is None else str(r.day) for r in read_parts(spark, root, [part]).select("day").distinct().collect()]
-    if days:
-        publish(spark, root, replaced={f"{NAMESPACE}.{day}": f"{part}/day={day}" for day in days})
+    days = store_days(flows, root, f"{NAMESPACE}.parts")
+    # Where nothing is stored yet, an empty part makes the columns known.
+    changed = days or ({} if day_parts(spark, root) else {_NO_DAY: store_part(flows.limit(0), root, f"{NAMESPACE}.parts")})
+    if changed:
+        publish(spark, root, replaced={f"{NAMESPACE}.{day}": part for day, part in changed.items()})
     return sorted(days)
 
 
+def day_parts(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """The parts of each stored day, by the day's name."""
+    tables = current_parts(spark, root)[1]
+    return {table.removeprefix(f"{NAMESPACE}."): parts for table, parts in tables.items() if table.startswith(f"{NAMESPACE}.")}
+
+
 def stored_days(spark: SparkSession, root: str) -> DataFrame:
     """All stored flows, as last published."""
-    return read_parts(spark, root, [p for parts in current_parts(spark, root)[1].values() for p in parts])
+    return read_parts(spark, root, [p for parts in day_parts(spark, root).values() for p in parts])
 
 
 def day_counts(spark: SparkSession, root: str, replaced: Iterable[str] = ()) -> DataFrame:

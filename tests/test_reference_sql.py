@@ -13,6 +13,8 @@ from flowmart.operators import quality_sql
 from flowmart.plans import (
     flow_jobs,
     flow_reports_sql,
+    flow_retention,
+    flow_retention_sql,
     flow_timelines,
     flow_timelines_sql,
     shop_changes_sql,
@@ -60,6 +62,7 @@ ORDERED |= {"flow_notebook_preview", "beaconing_pairs"}
 CASES = (
     [(n, flow_jobs, flow_reports_sql) for n in FLOW + FLOW_TABLES]
     + [(n, flow_timelines, flow_timelines_sql) for n in TIMELINES]
+    + [("flow_retention", flow_retention, flow_retention_sql)]
     + [("product_ratings", shop_insights, shop_insights_sql)]
     + [(n, shop_jobs, shop_changes_sql) for n in SHOP_CHANGES]
     + [(n, stream_jobs, stream_jobs_sql) for n in STREAMS]
