@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import re
 
 import pytest
@@ -81,6 +82,44 @@ def test_place_each_generates_ids_for_missing_ones(spark, scratch):
     assert len(generated) >= t["order_batch"].where(F.col("id").isNull()).count()
 
 
+PLACED = "id string, customer_id long, total_amount double"
+PLACED_LINES = "order_id string, product_id long, quantity int, price double, line_no long"
+
+
+@pytest.mark.parametrize("few_open", [7, 1000])
+def test_place_each_decides_contested_stock_in_order(spark, few_open):
+    rng = random.Random(few_open)
+    t = small_shop(spark)
+    t["catalog"] = spark.createDataFrame([(i, rng.choice([None, 1, 4, 9])) for i in range(1, 9)], "id long, stock_quantity int")
+    ids = [f"{rng.randrange(50):08x}-0000-4000-8000-000000000000" for _ in range(60)]
+    batch = spark.createDataFrame([(i, rng.choice([1, 2, None]), 1.0) for i in ids], PLACED)
+    lines = spark.createDataFrame(
+        [(i, p, rng.choice([1, 1, 2, 5, None]), 1.0, 1) for i in set(ids) for p in rng.sample(range(1, 9), rng.randrange(4))], PLACED_LINES
+    )
+    decisions, steps = orders_ops.place_each(t["shop_orders"], t["catalog"], t["accounts"], batch, lines, few_open)
+    got = {}
+    for r in steps.join(decisions, "step").collect():
+        got.setdefault(r.id, []).append(r.accepted)
+    expected = brute_force_each(*(df.collect() for df in (t["shop_orders"], t["catalog"], t["accounts"], batch, lines)))
+    assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in expected.items()}
+
+
+def test_place_each_needs_no_round_for_every_waiting_order(spark):
+    # Each order shares a product with the one before, and there is one of each product.
+    t = small_shop(spark)
+    t["catalog"] = spark.createDataFrame([(i, 1) for i in range(32)], "id long, stock_quantity int")
+    ids = [f"{i:08x}-0000-4000-8000-000000000000" for i in range(30)]
+    batch = spark.createDataFrame([(i, 1, 1.0) for i in ids], PLACED)
+    lines = spark.createDataFrame([(ids[i], i + k, 1, 1.0, 1) for i in range(30) for k in (0, 1)], PLACED_LINES)
+    spark.sparkContext.setJobGroup("waiting-orders", "orders that wait for each other")
+    try:
+        decisions, _ = orders_ops.place_each(t["shop_orders"], t["catalog"], t["accounts"], batch, lines)
+        assert [r.accepted for r in decisions.orderBy("step").collect()] == [i % 2 == 0 for i in range(30)]
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("waiting-orders")) < 100
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def small_shop(spark):
     catalog = spark.createDataFrame([(1, "mug", "d", "mug", 9.99, 5), (2, "tee", "d", "t-shirt", 19.99, 1)],
                                     "id long, name string, description string, category string, price double, stock_quantity int")
