@@ -142,37 +142,18 @@ def flow_quality_audit(raw: DataFrame) -> DataFrame:
 def duplicate_audit(df: DataFrame) -> DataFrame:
     """Exact repeats over all columns: total, distinct, surplus copies, rows with copies.
 
-    NULL equals NULL here, as in grouping. Rows are first grouped by a 96-bit
-    fingerprint of all columns, so the shuffle carries two hashes per row
-    instead of the whole row. A fingerprint held by one row is one distinct
-    row without copies. Only rows whose fingerprint repeats (true copies, or
-    in rare cases different rows that collide) are grouped by their full
-    content to count them exactly; those are few, and their fingerprints are
-    small enough for the adaptive planner to broadcast.
+    NULL equals NULL here, as in grouping. Rows are grouped by the SHA-256 digest
+    of all their fields, so only a digest and a count travel for each row, however
+    wide it is and however many rows have copies. Each field goes into the digest
+    with its length, so different rows never give the same text to digest.
     """
-    # Missing values hash as a marker plus a null flag, so NULL placement changes the fingerprint.
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in df.columns]
-    flags = [F.col(c).isNull() for c in df.columns]
-    printed = df.withColumns({"__h1": F.xxhash64(*parts, *flags), "__h2": F.hash(*flags, *parts)})
-    buckets = printed.groupBy("__h1", "__h2").agg(F.count(F.lit(1)).alias("copies"))
-    single = buckets.agg(
+    fields = []
+    for name in df.columns:
+        text = F.col(name).cast("string")
+        fields.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    different = df.groupBy(F.unhex(F.sha2(F.concat(*fields), 256)).alias("digest")).agg(F.count(F.lit(1)).alias("copies"))
+    return different.agg(
         F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("total_rows"),
-        F.count_if(F.col("copies") == 1).alias("single_rows"),
-    )
-    shared = buckets.where(F.col("copies") > 1).select("__h1", "__h2")
-    exact = (
-        printed.join(shared, ["__h1", "__h2"], "left_semi")
-        .groupBy(*df.columns)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .agg(
-            F.count(F.lit(1)).alias("shared_distinct"),
-            F.count_if(F.col("copies") > 1).alias("rows_with_copies"),
-        )
-    )
-    shared_counts = exact.select(F.struct("shared_distinct", "rows_with_copies")).scalar()
-    return single.select(
-        "total_rows",
-        (F.col("single_rows") + shared_counts["shared_distinct"]).alias("distinct_rows"),
-        (F.col("total_rows") - F.col("single_rows") - shared_counts["shared_distinct"]).alias("repeated_rows"),
-        shared_counts["rows_with_copies"].alias("rows_with_copies"),
-    )
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count_if(F.col("copies") > 1).alias("rows_with_copies"),
+    ).select("total_rows", "distinct_rows", (F.col("total_rows") - F.col("distinct_rows")).alias("repeated_rows"), "rows_with_copies")

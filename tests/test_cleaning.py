@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -75,6 +76,14 @@ def test_quality_audit_law_on_real_tables(spark):
         assert flow_jobs.cleaned_flows(spark, folder).count() == audit[0].total_rows
 
 
+def test_duplicate_audit_shuffles_no_whole_rows(spark):
+    rows = [("a", "b"), ("ab", ""), ("", "ab"), ("a", None), (None, "a"), ("-", "a"), ("1:a", "b"), ("a", "1:b"), ("a", "b")]
+    found = duplicate_audit(spark.createDataFrame(rows, "x string, y string"))
+    assert tuple(found.first()) == (9, 8, 1, 1)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\((\w+)", plan) and set(re.findall(r"hashpartitioning\((\w+)", plan)) <= {"digest", "_groupingexpression"}
+
+
 def test_duplicate_audit(spark):
     df = raw_rows(spark, [{"srcip": "a"}, {"srcip": "a"}, {"srcip": "a"}, {"srcip": None}, {"srcip": None}, {"srcip": "b"}])
     assert tuple(duplicate_audit(df).first()) == (6, 3, 3, 2)
