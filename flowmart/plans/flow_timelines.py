@@ -8,6 +8,7 @@ partitions, and sequences are looked for in pieces of two window lengths.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from flowmart.sources.store import ensure_checkpoint_dir
 SEQUENCE_SECONDS = 3600
 LONGEST_SEQUENCE = 4
 TOP_SEQUENCES = 20
+PATTERNS_AT_ONCE = 10_000
 
 
 def _keyed(column: str) -> Column:
@@ -93,6 +95,30 @@ def ordered_patterns(times: dict[str, np.ndarray], within: float, longest: int =
     return found
 
 
+def _shown(found: list[tuple[str, int, str]]) -> pa.RecordBatch:
+    sources, lengths, patterns = zip(*found) if found else ((), (), ())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(sources, pa.string()), pa.array(lengths, pa.int32()), pa.array(patterns, pa.string())], ["source", "length", "pattern"]
+    )
+
+
+def shown_patterns(batches: Iterator[pa.RecordBatch], within: float, longest: int) -> Iterator[pa.RecordBatch]:
+    """``source``, ``length`` and ``pattern`` of all patterns in pieces of time lines (``source``, ``seen``).
+
+    One busy piece shows thousands of patterns, so they are handed on long before a batch of pieces ends.
+    """
+    found = []
+    for batch in batches:
+        for source, seen in zip(batch.column(0), batch.column(1)):
+            stimes, names = seen.values.field("stime").to_numpy(), np.array(seen.values.field("category").to_pylist(), object)
+            patterns = ordered_patterns({n: np.sort(stimes[names == n]) for n in sorted(set(names))}, within, longest)
+            found += [(source.as_py(), len(p), " > ".join(p)) for p in patterns]
+            if len(found) >= PATTERNS_AT_ONCE:
+                yield _shown(found)
+                found = []
+    yield _shown(found)
+
+
 def attack_sequences(
     flows: DataFrame, within: int = SEQUENCE_SECONDS, longest: int = LONGEST_SEQUENCE, top: int = TOP_SEQUENCES
 ) -> DataFrame:
@@ -115,19 +141,7 @@ def attack_sequences(
         .where(F.size(F.array_distinct("seen.category")) > 1)
     )
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sources, lengths, patterns = [], [], []
-            for source, seen in zip(batch.column(0), batch.column(1)):
-                stimes, names = seen.values.field("stime").to_numpy(), np.array(seen.values.field("category").to_pylist(), object)
-                found = ordered_patterns({n: np.sort(stimes[names == n]) for n in sorted(set(names))}, within, longest)
-                sources += [source.as_py()] * len(found)
-                lengths += [len(p) for p in found]
-                patterns += [" > ".join(p) for p in found]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(sources, pa.string()), pa.array(lengths, pa.int32()), pa.array(patterns, pa.string())], ["source", "length", "pattern"]
-            )
-
+    search = partial(shown_patterns, within=within, longest=longest)
     shown = pieces.select("source", "seen").mapInArrow(search, "source string, length int, pattern string")
     order = Window.partitionBy("length").orderBy(F.col("sources").desc(), "pattern")
     return (

@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import random
 
+import pyarrow as pa
+
 from conftest import same_rows, tables_dir
 from flowmart.plans import flow_days, flow_jobs, flow_reports, flow_timelines
 from flowmart.sources.releases import store_part
@@ -46,6 +48,15 @@ def test_sequences_match_a_search_of_all_orders(spark):
     same_rows(flow_timelines.attack_sequences(flows).collect(), expected)
 
 
+def test_patterns_of_busy_sources_leave_in_small_batches():
+    seen = [{"stime": float(t), "category": f"c{(7 * t) % 10}"} for t in range(200)]
+    kind = pa.list_(pa.struct([("stime", pa.float64()), ("category", pa.string())]))
+    pieces = pa.RecordBatch.from_arrays([pa.array([f"s{i}" for i in range(12)]), pa.array([seen] * 12, kind)], ["source", "seen"])
+    sizes = [b.num_rows for b in flow_timelines.shown_patterns(iter([pieces]), 3600, 4)]
+    each = 10 * 9 + 10 * 9 * 8 + 10 * 9 * 8 * 7
+    assert sum(sizes) == 12 * each and max(sizes) < flow_timelines.PATTERNS_AT_ONCE + each
+
+
 def test_replaced_days_leave_others_and_survive_a_stop(spark, scratch):
     schema = "stime double, label int"
     day = 86400.0
