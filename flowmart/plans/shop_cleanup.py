@@ -28,7 +28,8 @@ def duplicate_accounts(accounts: DataFrame) -> DataFrame:
         .agg(F.coalesce(F.min(live), F.min("id")).alias("kept_id"), F.count(F.lit(1)).alias("n"))
         .where("n > 1")
     )
-    return accounts.join(kept, "email").where(F.col("id") != F.col("kept_id")).select("id", "kept_id")
+    # Two columns of all accounts are small in storage but not in memory, so they must not be broadcast.
+    return accounts.join(kept.hint("merge"), "email").where(F.col("id") != F.col("kept_id")).select("id", "kept_id")
 
 
 def reassign(table: DataFrame, removed: DataFrame) -> DataFrame:

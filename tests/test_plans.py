@@ -8,7 +8,7 @@ import io
 import pytest
 
 from conftest import tables_dir
-from flowmart.plans import flow_jobs, shop_jobs
+from flowmart.plans import flow_jobs, shop_cleanup, shop_jobs
 
 FLOW = [
     "attack_distribution", "top_attack_types", "attacks_by_hour", "suspicious_sources", "top_senders",
@@ -49,3 +49,14 @@ def test_reports_read_only_their_columns(spark):
     schema = [line for line in plan.splitlines() if "ReadSchema" in line][0]
     fields = schema.split("struct<", 1)[1].rstrip(">").split(",")
     assert sorted(fields) == ["label:string", "stime:string"]
+
+
+def small_accounts(spark):
+    """Accounts that Spark would broadcast whole, as their size is known to be small."""
+    return spark.range(1, 100).selectExpr("id", "concat('name ', id) AS name", "concat(id % 90, '@shop.test') AS email", "false AS deleted")
+
+
+def test_finding_duplicate_accounts_broadcasts_nothing(spark):
+    found = shop_cleanup.duplicate_accounts(small_accounts(spark))
+    assert "BroadcastExchange" not in plan_text(found)
+    assert sorted(map(tuple, found.collect())) == [(i + 90, i) for i in range(1, 10)]
