@@ -6,7 +6,9 @@ customer, quantities per product, order-row multiplicity per id), which keeps
 each join one row per key on the aggregated side: a hot customer or product is
 combined map-side and cannot skew the join. Small dimension tables (catalog)
 are left to Spark's adaptive planner, which broadcasts them only when their
-measured size is under the broadcast threshold.
+measured size is under the broadcast threshold. Accounts are merge-joined: a few
+of their columns look small in storage, but take many times as much memory on
+the driver when they are broadcast.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ def top_customers(accounts: DataFrame, orders: DataFrame, k: int = 3) -> DataFra
         .agg(F.count(F.lit(1)).alias("total_orders"), F.sum("total_amount").alias("total_spent"))
     )
     return (
-        accounts.join(per_customer, accounts["id"] == per_customer["customer_id"], "inner")
+        accounts.join(per_customer.hint("merge"), accounts["id"] == per_customer["customer_id"], "inner")
         .select(accounts["name"], accounts["id"], "total_orders", "total_spent")
         .orderBy(F.desc("total_orders"), F.asc("id"))
         .limit(k)
@@ -45,7 +47,7 @@ def order_details(orders: DataFrame, accounts: DataFrame, items: DataFrame, cata
     p = catalog.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
     return (
         o.join(i, "order_key")
-        .join(a, "customer_id")
+        .join(a.hint("merge"), "customer_id")
         .join(p, "product_id")
         .select(
             "order_id",

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
 from conftest import tables_dir
-from flowmart.plans import flow_jobs, shop_cleanup, shop_jobs
+from flowmart.plans import flow_jobs, shop_cleanup, shop_jobs, shop_reports
 
 FLOW = [
     "attack_distribution", "top_attack_types", "attacks_by_hour", "suspicious_sources", "top_senders",
@@ -60,3 +61,16 @@ def test_finding_duplicate_accounts_broadcasts_nothing(spark):
     found = shop_cleanup.duplicate_accounts(small_accounts(spark))
     assert "BroadcastExchange" not in plan_text(found)
     assert sorted(map(tuple, found.collect())) == [(i + 90, i) for i in range(1, 10)]
+
+
+def test_reports_do_not_broadcast_accounts(spark):
+    accounts = small_accounts(spark)
+    orders = spark.range(50).selectExpr("concat('O', id) AS id", "id % 7 + 1 AS customer_id", "current_timestamp() AS order_date", "2.50 AS total_amount")
+    items = spark.range(50).selectExpr("concat('o', id) AS order_id", "id % 3 AS product_id", "1 AS quantity", "2.50 AS price")
+    catalog = spark.range(3).selectExpr("id", "concat('product ', id) AS name")
+    top = shop_reports.top_customers(accounts, orders)
+    assert "BroadcastExchange" not in plan_text(top)
+    assert [r.id for r in top.collect()] == [1, 2, 3]
+    details = shop_reports.order_details(orders, accounts, items, catalog)
+    assert re.search(r"\) SortMergeJoin.*\nLeft keys \[1\]: \[customer_id#", plan_text(details))
+    assert details.count() == 50
